@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from campusflow.jobs.common import Job, latest_day
 from campusflow.plans import clean
+from campusflow.plans import estimates as E
 from campusflow.plans import learning as L
 from campusflow.plans import quiz as Q
 from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
@@ -270,3 +271,15 @@ def quiz_daily_run(spark: SparkSession, data_dir: str, day: str | None = None) -
     job.store(Q.paper_pass_rate(weighted, day), "report/paper_pass_rate")
     out = job.store(Q.question_error_rate(weighted, day), "report/question_error_rate")
     return out.where(F.col("dt") == day).orderBy(F.col("errcount").desc(), "questionid", "dn")
+
+
+def approx_distinct_learners_per_paper(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_distinct_learners(Job(spark, data_dir).raw.quiz_answer_log)
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.approx_score_quantiles(Job(spark, data_dir).raw.quiz_answer_log)
+
+
+def sampled_paper_pass_rate(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    return E.sampled_pass_rate(Job(spark, data_dir).raw.quiz_answer_log, 0.1, seed)

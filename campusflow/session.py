@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "campusflow",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
     )
