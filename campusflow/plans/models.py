@@ -17,6 +17,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -30,6 +32,9 @@ from campusflow.functions import columns as C
 from campusflow.operators.ranking import top_n
 
 
+log = logging.getLogger(__name__)
+
+
 def _sigmoid(x):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
@@ -78,6 +83,7 @@ def item_response(answers_raw: DataFrame, max_sweeps: int = 200,
         moved = (new_b.join(b.withColumnRenamed("theta", "old"), ["questionid", "dn"])
                  .agg(F.max(F.abs(F.col("theta") - F.col("old")))).first()[0])
         b = new_b
+        log.info("item response sweep: largest difficulty change %s", moved)
         if moved is None or moved < tol:
             break
     return a.withColumnRenamed("theta", "ability"), b.withColumnRenamed("theta", "difficulty")
