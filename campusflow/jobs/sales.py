@@ -58,6 +58,9 @@ def ingest_shopping_carts_bucketed(spark: SparkSession, data_dir: str) -> DataFr
 def _detail(job: Job, day: str | None, strategy: str) -> DataFrame:
     courses = clean.sale_courses(job.raw.sale_course_log)
     if strategy == "bucketed":
+        # Buckets are on orderid alone while the join also matches dt and dn;
+        # this lets the planner use the bucket layout for that join.
+        job.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         carts = _bucketed(job, clean.carts(job.raw.cart_log), "course_shopping_cart_cluster")
         pays = _bucketed(job, clean.course_payments(job.raw.course_pay_log), "course_pay_cluster")
     else:
@@ -100,6 +103,7 @@ def sales_daily_run(spark: SparkSession, data_dir: str, day: str | None = None,
     b_carts = _bucketed(job, clean.carts(job.raw.cart_log), "course_shopping_cart_cluster")
     b_pays = _bucketed(job, clean.course_payments(job.raw.course_pay_log), "course_pay_cluster")
     if strategy == "bucketed":
+        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         carts, pays = b_carts, b_pays
     detail = S.sale_course_detail(carts, courses, pays, day, strategy)
     return job.store(detail, "wide/sale_course_detail").where(F.col("dt") == day)
