@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     Minimums are aggregated before the shuffle, so a node with very many links is no
     burden to one task.
     """
-    stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct()
+    stars = checkpointed(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+                         .where("node > root").distinct())
     before = None
     while True:
         both = stars.union(stars.select("root", "node"))

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +64,19 @@ def _gather(bodies: list[bytes], layout: tuple) -> dict[str, np.ndarray]:
 
 
 def _repeats(edge: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(occurrence, first occurrence) of every edge that also starts earlier: by smaller document, then position."""
+    """(occurrence, source) of every edge that also starts earlier: in a smaller document, or further ahead.
+
+    The source is the last occurrence ahead in the same document, so that it advances along
+    a passage that repeats itself, else the first occurrence of all.
+    """
     order = np.lexsort((edge["pos"], edge["doc"], edge["hash"]))
     h, doc, pos = (edge[k][order] for k in ("hash", "doc", "pos"))
-    new = np.diff(h, prepend=~h[:1]) != 0
-    first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(h) else np.zeros(0, int)
-    later = (doc != doc[first]) | (pos != pos[first])
-    return order[later], order[first[later]]
+    new = np.ones(len(h), bool)
+    new[1:] = h[1:] != h[:-1]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = np.flatnonzero((doc != doc[first]) | (pos != pos[first]))
+    ahead = np.where((doc[later] == doc[later - 1]) & (pos[later] != pos[later - 1]) & ~new[later], later - 1, first[later])
+    return order[later], order[ahead]
 
 
 def _rows(bucket: list[int], home: list[bool], body: list[bytes]) -> pa.RecordBatch:
@@ -156,11 +163,25 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 def proven(documents: DataFrame, spans: DataFrame, length: int) -> DataFrame:
     """``spans`` without those of a single edge whose words differ from their source's."""
     single = spans.where("edges = 1")
-    asked = stored(single.select("doc_id", F.col("start").alias("pos"))
-                   .union(single.select("source_id", "source_start")).distinct())
-    passage = F.xxhash64(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("pos").cast("int") + 1, length))
-    read = stored(documents.select("doc_id", "text").join(small(asked, 24), "doc_id")
-                  .groupBy("doc_id", "pos").agg(F.min(passage).alias("words")))
+    asked = stored(single.select("doc_id", F.col("start").alias("place"))
+                   .union(single.select("source_id", "source_start"))
+                   .groupBy(F.col("doc_id").alias("asked_id")).agg(F.collect_set("place").alias("places")))
+    rows, places = asked.agg(F.count("*"), F.sum(F.size("places"))).first()
+
+    @F.pandas_udf("array<struct<place long, words string>>")
+    def passages(texts: pd.Series, asked: pd.Series) -> pd.Series:
+        out = []
+        for text, places in zip(texts, asked):
+            words = Words(pa.array([text], pa.string()))
+            data = words.data.tobytes()
+            run = lambda at: b" ".join(data[a:b] for a, b in zip(words.start[at:at + length], words.end[at:at + length]))
+            out.append([{"place": int(at), "words": xxhash.xxh3_128_hexdigest(run(at))} for at in places])
+        return pd.Series(out)
+
+    read = stored(documents.select("doc_id", "text")
+                  .join(small(asked, 16 + 8 * (places or 0) // max(rows, 1)), F.col("doc_id") == F.col("asked_id"))
+                  .select("doc_id", F.explode(passages("text", "places")).alias("read"))
+                  .select("doc_id", "read.*").groupBy("doc_id", "place").agg(F.min("words").alias("words")))
     here = read.toDF("doc_id", "start", "words")
     there = read.toDF("source_id", "source_start", "source_words")
     same = (single.join(here, ["doc_id", "start"]).join(there, ["source_id", "source_start"])

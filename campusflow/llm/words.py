@@ -22,6 +22,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BASE = 0x9E3779B97F4A7C15
 BLOCK_BYTES = 2 << 20
+SLICE = 1 << 19
 
 
 def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
@@ -39,7 +40,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str = "text",
             yield batch.slice(start)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(bits: int, base: int) -> np.ndarray:
     out = np.ones(1 << bits, np.uint64)
     for k in range(bits):
@@ -48,11 +49,20 @@ def _powers(bits: int, base: int) -> np.ndarray:
 
 
 def _rolling(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of values[start:end] for each pair; equal runs hash alike wherever they stand."""
-    bits = max(16, int(len(values)).bit_length())
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(bits, BASE)[: len(values)], out=total[1:])
-    return mix((total[end] - total[start]) * _powers(bits, pow(BASE, -1, 1 << 64))[start])
+    """A 64-bit hash of values[start:end] for each pair (in order); equal runs hash alike wherever they stand."""
+    out = np.empty(len(start), np.uint64)
+    done = 0
+    while done < len(start):
+        origin = start[done]
+        stop = max(done + 1, int(np.searchsorted(end, origin + SLICE, "right")))
+        part = values[origin:end[stop - 1]].astype(np.uint64) + np.uint64(1)
+        bits = max(SLICE.bit_length(), len(part).bit_length())
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _powers(bits, BASE)[: len(part)], out=total[1:])
+        a, b = start[done:stop] - origin, end[done:stop] - origin
+        out[done:stop] = mix((total[b] - total[a]) * _powers(bits, pow(BASE, -1, 1 << 64))[a])
+        done = stop
+    return out
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -84,7 +94,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return _rolling(self.data.astype(np.uint64) + np.uint64(1), self.start, self.end)
+        return _rolling(self.data, self.start, self.end)
 
     def windows(self, length: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Of every ``length`` consecutive words of one row: the index of the first word, and a hash."""
