@@ -48,7 +48,7 @@ def _powers(bits: int, base: int) -> np.ndarray:
     return out
 
 
-def _rolling(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of values[start:end] for each pair (in order); equal runs hash alike wherever they stand."""
     out = np.empty(len(start), np.uint64)
     done = 0
@@ -94,11 +94,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return _rolling(self.data, self.start, self.end)
+        return run_hashes(self.data, self.start, self.end)
 
     def windows(self, length: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Of every ``length`` consecutive words of one row: the index of the first word, and a hash."""
         hashes = self.hashes() if hashes is None else hashes
         at = np.arange(len(self))
         at = at[at + length <= np.repeat(self.first[1:], np.diff(self.first))]
-        return at, _rolling(hashes, at, at + length)
+        return at, run_hashes(hashes, at, at + length)
