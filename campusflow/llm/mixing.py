@@ -64,7 +64,7 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
 
     The first has doc_id, source, size in words, the source's size and target, and ``number``/``offset``, the
     document's place among its source's words.  The second has a row for each piece of a document in each slot
-    that takes it: number, offset, shard, slot (order within the shard), start and words within the document.
+    that takes it: doc_id, number, offset, block, start and words within the document, shard, and slot (order within the shard).
     No piece is taken more often than ``most`` (a whole number) times.  Null texts have no words; documents without
     words are never placed.  Repeated rows are documents of their own.
     """
@@ -100,13 +100,34 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
 
     start, stop = F.col("offset"), F.col("offset") + F.col("size")
     numbers = F.sequence(F.floor(start / block), F.floor((stop - 1) / block))
-    pieces = placed.where("size > 0").select("number", "offset", "size", F.explode(numbers).alias("block"))
+    pieces = placed.where("size > 0").select("doc_id", "number", "offset", "size", F.explode(numbers).alias("block"))
     begin = F.greatest(F.col("block") * block, start)
-    pieces = pieces.select("number", "offset", "block", (begin - start).alias("start"),
+    pieces = pieces.select("doc_id", "number", "offset", "block", (begin - start).alias("start"),
                            (F.least((F.col("block") + 1) * block, stop) - begin).alias("words"))
     return placed, pieces.join(slots, ["number", "block"])
 
 
+def mixed_texts(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+                block: int = 256) -> DataFrame:
+    """The mix itself: (shard, slot, doc_id, source, start, text), a row for each piece of a document in a slot.
+
+    Sorted by slot, doc_id and start, a shard's rows are its training text.  A piece keeps the white space behind
+    its words.  ``documents`` has one row for each doc_id.
+    """
+    pieces = mixed(documents, weights, share, most, block)[1]
+    places = stored(pieces.groupBy(F.col("doc_id").alias("placed_id")).agg(
+        F.collect_list(F.struct("shard", "slot", "start", "words")).alias("places")))
+    rows, count = places.agg(F.count("*"), F.sum(F.size("places"))).first()
+    words = F.regexp_extract_all("text", F.lit(WORD + SPACES), F.lit(0))
+    cut = lambda words: F.transform("places", lambda p: F.struct(
+        p["shard"].alias("shard"), p["slot"].alias("slot"), p["start"].alias("start"),
+        F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
+    return (documents.select("doc_id", "source", "text")
+            .join(small(places, 16 + 40 * (count or 0) // max(rows, 1)), F.col("doc_id") == F.col("placed_id"))
+            .select("doc_id", "source", F.explode(F.flatten(F.transform(F.array(words), cut))).alias("piece"))
+            .select("piece.shard", "piece.slot", "doc_id", "source", "piece.start", "piece.text"))
+
+
 def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's size and target."""
     sized, pieces = mixed(spark.read.parquet(f"{data_dir}/documents.parquet"))
