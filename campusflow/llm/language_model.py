@@ -120,28 +120,28 @@ class LogBilinear:
         self.parts = [draw.normal(0, 0.1, (CLASSES, WIDTH)), draw.normal(0, 0.1, (CLASSES, WIDTH)),
                       np.full((BEFORE, WIDTH), 1.0), np.log(share)]
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        return np.einsum("njd,jd->nd", self.parts[0][before], self.parts[2])
-
     def train(self, before: np.ndarray, target: np.ndarray, share: np.ndarray, pace: list[np.ndarray], draw: np.random.Generator) -> None:
         """One pass of noise-contrastive estimation: tell each class from classes drawn by their share."""
         context, output, weight, bias = self.parts
         expected = np.log(NOISE * share)
         cumulative = np.cumsum(share)
+        columns = np.arange(WIDTH)
+        flat = np.arange(CLASSES)[:, None] * WIDTH + columns
+        by_class = lambda c, value: np.bincount(flat[c].ravel(), value.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
         for at in range(0, len(target), BATCH):
-            b, t = before[at:at + BATCH], target[at:at + BATCH]
+            b, t = before[at:at + BATCH].T, target[at:at + BATCH]
             noise = np.minimum(np.searchsorted(cumulative, draw.random(NOISE)), CLASSES - 1)
-            r = context[b]
-            p = np.einsum("njd,jd->nd", r, weight)
-            true = 1 / (1 + np.exp((p * output[t]).sum(1) + bias[t] - expected[t]))  # distance from certainty
-            false = -1 / (1 + np.exp(-(p @ output[noise].T + bias[noise] - expected[noise])))
-            back = true[:, None] * output[t] + false @ output[noise]
-            columns = np.arange(WIDTH)
-            add = lambda index, value: np.bincount((index[:, None] * WIDTH + columns).ravel(), value.ravel(), CLASSES * WIDTH).reshape(CLASSES, WIDTH)
-            one = add(t, true[:, None] * p)
-            np.add.at(one, noise, false.T @ p)
-            slopes = [add(b.ravel(), (back[:, None, :] * weight).reshape(-1, WIDTH)), one, (back[:, None, :] * r).sum(0),
-                      np.bincount(t, true, CLASSES) + np.bincount(noise, false.sum(0), CLASSES)]
+            p = sum((context * w)[c] for w, c in zip(weight, b))
+            goal = output[t]
+            true = 1 / (1 + np.exp(np.einsum("nd,nd->n", p, goal) + (bias - expected)[t]))  # distance from certainty
+            false = -1 / (1 + np.exp((expected - bias)[noise] - p @ output[noise].T))
+            back = true[:, None] * goal + false @ output[noise]
+            slope_output = by_class(t, true[:, None] * p)
+            np.add.at(slope_output, noise, false.T @ p)
+            # what flows back to each class at each distance serves both the class vectors and the weights
+            flows = np.stack([by_class(c, back) for c in b])
+            slopes = [(flows * weight[:, None]).sum(axis=0), slope_output, (flows * context).sum(axis=1),
+                      np.bincount(t, true, CLASSES) + np.bincount(noise, false.sum(axis=0), CLASSES)]
             for part, slope, seen in zip(self.parts, slopes, pace):
                 slope /= len(t)
                 seen += slope ** 2
@@ -150,13 +150,15 @@ class LogBilinear:
     def log_probabilities(self, before: np.ndarray, target: np.ndarray) -> np.ndarray:
         """log10 of each class's normalised probability."""
         context, output, weight, bias = (p.astype(np.float32) for p in self.parts)
+        near = [context * w for w in weight]
         out = np.empty(len(target))
-        for at in range(0, len(target), 8 * BATCH):
-            part = slice(at, at + 8 * BATCH)
-            score = np.einsum("njd,jd->nd", context[before[part]], weight) @ output.T + bias
+        for at in range(0, len(target), BATCH):
+            b, t = before[at:at + BATCH], target[at:at + BATCH]
+            score = sum(n[b[:, j]] for j, n in enumerate(near)) @ output.T + bias
             score -= score.max(axis=1, keepdims=True)
-            picked = score[np.arange(len(score)), target[part]]
-            out[part] = (picked - np.log(np.exp(score).sum(axis=1))) / math.log(10)
+            picked = score[np.arange(len(t)), t]
+            np.exp(score, out=score)
+            out[at:at + BATCH] = (picked - np.log(score.sum(axis=1))) / math.log(10)
         return out
 
 

@@ -22,7 +22,7 @@ from campusflow.llm.words import WORD
 SPACES = r"[\x20\x09-\x0D]*"
 ROUNDS = 6
 SLOTS_PER_SHARD = 8192
-ROWS_PER_GROUP = 2000
+ROWS_PER_GROUP = 500
 SLOTS_PER_ROW = 4096
 
 
@@ -104,7 +104,8 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     begin = F.greatest(F.col("block") * block, start)
     pieces = pieces.select("doc_id", "number", "offset", "block", (begin - start).alias("start"),
                            (F.least((F.col("block") + 1) * block, stop) - begin).alias("words"))
-    return placed, pieces.join(slots, ["number", "block"])
+    # the planner takes the slots for as few as the sources they come from, and would broadcast them
+    return placed, pieces.join(slots.hint("merge"), ["number", "block"])
 
 
 def mixed_texts(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,

@@ -90,7 +90,8 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
             if length > 1:
                 fits &= F.bit_count(a.bitwiseXOR(b).bitwiseAND(F.lit(mask))) <= (length + 1) * distance // parts
         chain |= (F.col("start") == i) & fits
-    return (index.join(probe, ["start", "key"])
+    # the planner does not count the rows that explode makes, and might broadcast them
+    return (index.join(probe.hint("merge"), ["start", "key"])
             .where((a != b) & chain & (_differ(a, b) <= distance)
                    & ((a == hub) | (_differ(a, hub) > distance) | (_differ(b, hub) > distance)))
             .select("a", "b"))
