@@ -166,7 +166,7 @@ def trained(texts: DataFrame, known: Classes, passes: int = 2) -> LogBilinear:
     """A model of all ``texts``: in each pass every task trains on its own texts, then parameters are averaged by tokens."""
     context = texts.sparkSession.sparkContext
     model = LogBilinear(known.share)
-    for turn in range(passes):
+    for turn in range(passes if len(known.known) else 0):
         sent = context.broadcast((model, known))
 
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,7 @@ from campusflow.llm.storage import small, stored
 from campusflow.llm.words import WORD, Words, blocks
 
 LENGTH = 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 EDGES_PER_BUCKET = 800_000
 HASH_BYTES = 6
 EDGE = (("hash", np.uint64, HASH_BYTES), ("doc", np.int64, 8), ("pos", np.uint32, 4))
