@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 OPEN_END = "9999-12-31"
 
 # Registration channel codes and their names.
@@ -42,8 +42,9 @@ def parse_money(c: Column | str) -> Column:
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' text as a timestamp without zone, else NULL."""
-    return F.try_to_timestamp(F.trim(_c(c)), F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
+    """'yyyy-MM-dd HH:mm:ss' text as a timestamp without zone, else NULL; the session's zone plays no part."""
+    t = F.trim(_c(c))
+    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def round_score(c: Column | str) -> Column:
@@ -110,6 +111,6 @@ def exact_ratio(num: Column | str, den: Column | str, scale: int = 2,
 
 def exact_mean(total: Column | str, count: Column | str, scale: int = 1,
                dtype: str = "decimal(10,1)") -> Column:
-    """total / count rounded half up, without the double rounding of avg()."""
-    t = _c(total).cast("decimal(38,1)")
-    return F.round(F.try_divide(t, _c(count).cast("decimal(20,0)")), scale).cast(dtype)
+    """total / count rounded half up, once: the quotient keeps twelve places, more than any count below 10^10 needs."""
+    t = _c(total).cast("decimal(20,1)")
+    return F.round(F.try_divide(t, _c(count).cast("decimal(10,0)")), scale).cast(dtype)

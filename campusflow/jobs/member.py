@@ -166,24 +166,33 @@ def history_table(job: Job, name: str = "history/member_payments") -> VersionedT
     return VersionedTable(job.spark, job.path(name), H.HISTORY_SCHEMA)
 
 
-def load_history_days(job: Job, table: VersionedTable, days: list[str]) -> DataFrame:
-    """Load ``days`` in order, committing each; days already recorded are skipped.
+def load_history_days(job: Job, table: VersionedTable, days: list[str], resume: bool = False) -> DataFrame:
+    """Load ``days`` in order, committing each; a recorded day is loaded again if its payment rows have changed.
+
+    With ``resume`` recorded days are skipped without a look.
 
     The set of finished days is committed with each version, so a stopped
     run started again over the same range resumes at the first unfinished
     day and never shows a half-loaded day.
     """
     payments, vip = _history_inputs(job)
+    now = _day_contents(job.raw.member_pay_log)
     for day in days:
         state = table.state()
-        done = set(state.get("days", []))
-        if day in done:
+        done, contents = set(state.get("days", [])), state.get("contents", {})
+        if day in done and (resume or contents.get(day) == now.get(day)):
             continue
         updated = H.load_day(table.read(), payments, vip, day)
-        table.commit(updated, {"days": sorted(done | {day})})
+        table.commit(updated, {"days": sorted(done | {day}), "contents": contents | {day: now.get(day)}})
     return table.read()
 
 
+def _day_contents(log: DataFrame) -> dict[str, str]:
+    """For each day of a log, the number of its rows and a sum of their hashes: it shows when late rows arrive."""
+    rows = log.groupBy("dt").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*log.columns).cast("decimal(20,0)")).alias("sum"))
+    return {r.dt: f"{r.n}:{r.sum}" for r in rows.collect()}
+
+
 def member_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     table = history_table(job)
@@ -194,7 +203,7 @@ def restart_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every day of the payment log in order, resuming any earlier stopped run."""
     job = Job(spark, data_dir)
     table = history_table(job, "history/member_payments_resumable")
-    return load_history_days(job, table, days_of(job.raw.member_pay_log))
+    return load_history_days(job, table, days_of(job.raw.member_pay_log), resume=True)
 
 
 def member_payment_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +248,7 @@ def member_daily_run(spark: SparkSession, data_dir: str, day: str | None = None)
             stored["websites"], stored["vip_levels"], day)
     profile = job.store(M.member_profile(*args), "wide/member").where(F.col("dt") == day)
     job.store(M.member_profile(*args, zero_filled=True), "wide/member_zero_filled")
-    table = history_table(job)
-    state = table.state()
-    done = set(state.get("days", []))
-    table.commit(H.load_day(table.read(), stored["payments"], stored["vip_levels"], day),
-                 {"days": sorted(done | {day})})
+    load_history_days(job, history_table(job), [d for d in days_of(job.raw.member_pay_log) if d <= day])
     for name, column in M.REPORT_COLUMNS.items():
         job.store(M.count_by(profile, column, day), f"report/{name}")
     top3 = job.store(M.top3_payers(profile, day), "report/top3_payers_per_level")

@@ -38,7 +38,7 @@ def ingest_shopping_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bucketed(job: Job, df: DataFrame, name: str) -> DataFrame:
-    database = catalog_database(job.data_dir)
+    database = catalog_database(job.spark, job.data_dir)
     ensure_database(job.spark, database)
     table = f"`{database}`.`{name}`"
     write_bucketed(df, table, job.path("bucketed", name), "orderid", BUCKETS)

@@ -34,8 +34,12 @@ def approx_score_quantiles(answers_raw: DataFrame, accuracy: int = QUANTILE_ACCU
 
 
 def sampled_pass_rate(answers_raw: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Pass share (score above 60) per paper from a seeded Bernoulli sample of rows."""
-    sample = answers_raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Pass share (score above 60) per paper from a sample of rows.
+
+    A row's own content and the seed decide, so the sample is the same however the table is split into files.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), *sorted(answers_raw.columns)), F.lit(1_000_000))
+    sample = answers_raw.where(draw < round(fraction * 1_000_000))
     s = C.round_score("score")
     valid = sample.select("paperviewid", "dn", s.alias("s")).where((F.col("s") >= 0) & (F.col("s") <= 100))
     return (valid.groupBy("paperviewid", "dn")

@@ -103,6 +103,14 @@ def _smoothed(rows: DataFrame, keys: list[str], prior: float, weight: float, nam
                  .alias(name)))
 
 
+def _smoothed_before(rows: DataFrame, keys: list[str], prior: float, weight: float, name: str) -> DataFrame:
+    """Like ``_smoothed`` for each day, from earlier days only: no row's average holds its own label."""
+    daily = rows.groupBy(*keys, "dt").agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*keys).orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
+    seen = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    return daily.select(*keys, "dt", ((seen("s") + F.lit(prior * weight)) / (seen("n") + F.lit(weight))).alias(name))
+
+
 def _logit(name: str):
     c = F.col(name)
     return F.log(c / (F.lit(1.0) - c))
@@ -117,18 +125,18 @@ def answer_model(answers_raw: DataFrame, cut_day: str, weight: float = 5.0):
     test = rows.where(F.col("dt") >= cut_day)
     base = train.agg(F.avg("y")).first()[0]
     base = 0.5 if base is None else min(max(base, 1e-6), 1 - 1e-6)
-    users = _smoothed(train, ["userid", "dn"], base, weight, "user_acc")
-    questions = _smoothed(train, ["questionid", "dn"], base, weight, "question_acc")
 
-    def features(df):
-        return (df.join(users, ["userid", "dn"], "left").join(questions, ["questionid", "dn"], "left")
+    def features(df, averages, by_day):
+        users, questions = (averages(train, [key, "dn"], base, weight, name)
+                            for key, name in (("userid", "user_acc"), ("questionid", "question_acc")))
+        return (df.join(users, ["userid", "dn", *by_day], "left").join(questions, ["questionid", "dn", *by_day], "left")
                 .withColumn("user_acc", F.coalesce("user_acc", F.lit(base)))
                 .withColumn("question_acc", F.coalesce("question_acc", F.lit(base)))
                 .withColumn("f_user", _logit("user_acc")).withColumn("f_question", _logit("question_acc")))
     assembler = VectorAssembler(inputCols=["f_user", "f_question"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[assembler, lr]).fit(features(train))
-    scored = (model.transform(features(test))
+    model = Pipeline(stages=[assembler, lr]).fit(features(train, _smoothed_before, ["dt"]))
+    scored = (model.transform(features(test, _smoothed, []))
               .select("userid", "questionid", "lasttime", "dt", "dn",
                       vector_to_array("probability")[1].alias("p_right"), "y"))
     return model, scored, base

@@ -63,12 +63,18 @@ def warehouse_root(spark: SparkSession) -> str:
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/campusflow"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the same from whatever folder the session was started."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+
+
 def dataset_scope(spark: SparkSession, data_dir: str) -> str:
     """Warehouse folder for the tables derived from one input folder."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return f"{warehouse_root(spark)}/ds_{tag}"
 
 
-def catalog_database(data_dir: str) -> str:
+def catalog_database(spark: SparkSession, data_dir: str) -> str:
     """Catalog database name for the bucketed tables of one input folder."""
-    return "campusflow_" + hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return "campusflow_" + hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]

@@ -33,7 +33,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols=DAY_PARTITIONS
 
 
 def replace_table(df: DataFrame, path: str, partition_cols=(), compression: str = "zstd") -> None:
-    writer = df.write.mode("overwrite").option("compression", compression)
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("compression", compression))
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
@@ -82,9 +83,12 @@ def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    # one overwriting rename: readers see the old text or the new one, never none
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(target), overwrite)
 
 
 class VersionedTable:

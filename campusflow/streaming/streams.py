@@ -26,16 +26,15 @@ from campusflow.plans import clean
 
 def read_stream(spark: SparkSession, folder: str, name: str, like: DataFrame,
                 files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of raw log ``name`` in ``folder`` (``name*.parquet``).
+    """Stream raw log ``name`` in ``folder``: the file or the folder of part files ``name.parquet``.
 
-    New files of the log dropped into the folder are picked up by the next
+    New part files dropped into the log's folder are picked up by the next
     micro-batch; the schema is the one of the batch table.
     """
-    reader = (spark.readStream.schema(like.schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(like.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}.parque[t]")  # a pattern may name a file, a plain path only a folder
 
 
 def run_until_caught_up(query) -> None:
