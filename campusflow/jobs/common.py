@@ -9,13 +9,14 @@ stay text.
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.session import dataset_scope
 from campusflow.sources import raw as R
-from campusflow.sources.sinks import overwrite_partitions, read_stored
+from campusflow.sources.sinks import held_partitions, overwrite_partitions, read_stored
 
 DAY_PATTERN = re.compile(r"^\d{8}$")
 
@@ -40,6 +41,23 @@ def days_of(df: DataFrame) -> list[str]:
     return [check_day(r[0]) for r in df.select("dt").distinct().orderBy("dt").collect()]
 
 
+def fingerprint(df: DataFrame) -> str:
+    """The number of rows and a sum of their hashes: it changes when rows come, go or change."""
+    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{n}:{total}"
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str):
+    """A session setting for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 class Job:
     """Inputs and storage of one run over a source folder."""
 
@@ -58,5 +76,14 @@ class Job:
         overwrite_partitions(df, path, partition_cols)
         return read_stored(self.spark, path, df.schema)
 
+    def store_day(self, df: DataFrame, name: str, day: str) -> DataFrame:
+        """Overwrite ``day`` in table ``name`` and add what the table lacks of other days; return the stored table.
+
+        Days and tenants that the table holds already stay as they are.
+        """
+        held = held_partitions(self.spark, self.path(name))
+        new = ~F.concat_ws("/", "dt", "dn").isin(held) if held else F.lit(True)
+        return self.store(df.where((F.col("dt") == day) | new), name)
+
     def stored(self, name: str, schema) -> DataFrame:
         return read_stored(self.spark, self.path(name), schema)

@@ -2,7 +2,8 @@
 
 Each function takes ``(spark, data_dir)``: the folder holding the raw logs.
 Jobs that store a table overwrite only the partitions they produce and
-return the stored rows.  The report day is the newest day of the member log.
+return the stored rows.  Jobs about one day take ``day`` (yyyyMMdd), by
+default the newest day of the member log.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.jobs.common import Job, days_of, latest_day
+from campusflow.jobs.common import Job, check_day, days_of, latest_day
 from campusflow.plans import clean
 from campusflow.plans import member as M
 from campusflow.plans import payment_history as H
@@ -91,58 +92,58 @@ def member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _report_day(job: Job) -> str:
-    return latest_day(job.raw.member_log)
+def _report_day(job: Job, day: str | None = None) -> str:
+    return check_day(day) if day else latest_day(job.raw.member_log)
 
 
-def member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_profile(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _report_day(job)
+    day = _report_day(job, day)
     stored = job.store(_profile(job, day), "wide/member")
     return stored.where(F.col("dt") == day)
 
 
-def member_profile_zero_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_profile_zero_filled(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _report_day(job)
+    day = _report_day(job, day)
     stored = job.store(_profile(job, day, zero_filled=True), "wide/member_zero_filled")
     return stored.where(F.col("dt") == day)
 
 
-def _count_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _count_report(spark: SparkSession, data_dir: str, name: str, day: str | None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _report_day(job)
+    day = _report_day(job, day)
     report = M.count_by(_profile(job, day), M.REPORT_COLUMNS[name], day)
     return job.store(report, f"report/{name}").where(F.col("dt") == day)
 
 
-def register_count_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count_report(spark, data_dir, "register_count_by_url")
+def register_count_by_url(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _count_report(spark, data_dir, "register_count_by_url", day)
 
 
-def register_count_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count_report(spark, data_dir, "register_count_by_site")
+def register_count_by_site(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _count_report(spark, data_dir, "register_count_by_site", day)
 
 
-def register_count_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count_report(spark, data_dir, "register_count_by_channel")
+def register_count_by_channel(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _count_report(spark, data_dir, "register_count_by_channel", day)
 
 
-def register_count_by_ad(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count_report(spark, data_dir, "register_count_by_ad")
+def register_count_by_ad(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _count_report(spark, data_dir, "register_count_by_ad", day)
 
 
-def register_count_by_member_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count_report(spark, data_dir, "register_count_by_member_level")
+def register_count_by_member_level(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _count_report(spark, data_dir, "register_count_by_member_level", day)
 
 
-def register_count_by_vip_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _count_report(spark, data_dir, "register_count_by_vip_level")
+def register_count_by_vip_level(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _count_report(spark, data_dir, "register_count_by_vip_level", day)
 
 
-def top3_payers_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def top3_payers_per_level(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _report_day(job)
+    day = _report_day(job, day)
     report = M.top3_payers(_profile(job, day), day)
     return job.store(report, "report/top3_payers_per_level").where(F.col("dt") == day)
 
@@ -219,10 +220,11 @@ def _as_of_default(job: Job) -> str:
     return f"{day[:4]}-{day[4:6]}-{day[6:]}"
 
 
-def member_spend_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_spend_as_of(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    """What each member had spent on ``date`` (yyyy-MM-dd), by default the newest payment day."""
     job = Job(spark, data_dir)
     payments, vip = _history_inputs(job)
-    return H.spend_as_of(H.rebuild(payments, vip), _as_of_default(job))
+    return H.spend_as_of(H.rebuild(payments, vip), date or _as_of_default(job))
 
 
 def vip_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,12 +236,12 @@ def vip_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_daily_run(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Load the six member logs, build profile and history for the day, store seven reports."""
     job = Job(spark, data_dir)
-    day = day or _report_day(job)
+    day = _report_day(job, day)
     c = _clean_inputs(job)
     stored = {
-        "members": job.store(c["members"], "clean/member"),
-        "registrations": job.store(c["registrations"], "clean/member_regtype"),
-        "payments": job.store(c["payments"], "clean/member_pay"),
+        "members": job.store_day(c["members"], "clean/member", day),
+        "registrations": job.store_day(c["registrations"], "clean/member_regtype", day),
+        "payments": job.store_day(c["payments"], "clean/member_pay", day),
         "ads": job.store(c["ads"], "clean/base_ad", ("dn",)),
         "websites": job.store(c["websites"], "clean/base_website", ("dn",)),
         "vip_levels": job.store(c["vip_levels"], "clean/vip_level", ("dn",)),

@@ -1,7 +1,7 @@
 """Quiz area jobs: clean loads, day dimensions, answer detail, reports and analytics.
 
-Each function takes ``(spark, data_dir)``.  The report day is the newest day
-of the answer log.  Day reports are stored by overwriting their (dt, dn)
+Each function takes ``(spark, data_dir)``; those about one day also take ``day``
+(yyyyMMdd), by default the newest day of the answer log.  Day reports are stored by overwriting their (dt, dn)
 partitions, so a rerun of a day leaves one copy.
 """
 
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.jobs.common import Job, latest_day
+from campusflow.jobs.common import Job, check_day, fingerprint, latest_day
 from campusflow.plans import clean
 from campusflow.plans import estimates as E
 from campusflow.plans import learning as L
 from campusflow.plans import quiz as Q
 from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
-from campusflow.sources.sinks import overwrite_partitions, read_stored
+from campusflow.sources.sinks import (held_partitions, overwrite_partitions, read_stored, read_text, replace_table,
+                                      write_text)
 
 COMPACT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -30,12 +31,26 @@ def _answers(job: Job) -> DataFrame:
     return clean.answers(job.raw.quiz_answer_log)
 
 
-def _day(job: Job) -> str:
-    return latest_day(job.raw.quiz_answer_log)
+def _day(job: Job, day: str | None = None) -> str:
+    return check_day(day) if day else latest_day(job.raw.quiz_answer_log)
 
 
 def _day_dims(job: Job, day: str) -> Q.DayDimensions:
-    return Q.DayDimensions(_dims(job), day)
+    """The day's five wide tables as stored; they are built again when the lookup lines have changed.
+
+    The mark that names the lines' state is written last, so a stopped build is repeated.
+    A day's tables are small, so the tenants share files.
+    """
+    built = Q.day_dimensions(_dims(job), day)
+    mark, state = job.path("wide", f"_dimensions_{day}"), fingerprint(job.raw.lookup_lines)
+    if read_text(job.spark, mark) != state:
+        for name in Q.WIDE_TABLES:
+            job.store(getattr(built, name), f"wide/quiz_{name}_wide", ("dt",))
+        write_text(job.spark, mark, state)
+    return Q.DayDimensions(day, **{
+        name: job.stored(f"wide/quiz_{name}_wide", getattr(built, name).schema)
+              .where(F.col("dt") == day).select(getattr(built, name).columns)
+        for name in Q.WIDE_TABLES})
 
 
 def ingest_quiz_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,87 +101,87 @@ def answer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.answer_dedup(Job(spark, data_dir).raw.quiz_answer_log)
 
 
-def _wide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _wide(spark: SparkSession, data_dir: str, name: str, day: str | None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _day(job)
-    d = _day_dims(job, day)
-    df = {"quiz_chapter_wide": d.chapter, "quiz_course_wide": d.course,
-          "quiz_major_wide": d.major, "quiz_paper_wide": d.paper,
-          "quiz_question_wide": d.question}[name]
-    return job.store(df, f"wide/{name}").where(F.col("dt") == day)
+    return getattr(_day_dims(job, _day(job, day)), name)
 
 
-def quiz_chapter_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide(spark, data_dir, "quiz_chapter_wide")
+def quiz_chapter_wide(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _wide(spark, data_dir, "chapter", day)
 
 
-def quiz_course_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide(spark, data_dir, "quiz_course_wide")
+def quiz_course_wide(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _wide(spark, data_dir, "course", day)
 
 
-def quiz_major_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide(spark, data_dir, "quiz_major_wide")
+def quiz_major_wide(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _wide(spark, data_dir, "major", day)
 
 
-def quiz_paper_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide(spark, data_dir, "quiz_paper_wide")
+def quiz_paper_wide(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _wide(spark, data_dir, "paper", day)
 
 
-def quiz_question_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wide(spark, data_dir, "quiz_question_wide")
+def quiz_question_wide(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _wide(spark, data_dir, "question", day)
 
 
-def user_paper_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_paper_detail(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _day(job)
+    day = _day(job, day)
     detail = Q.user_paper_detail(_answers(job), _day_dims(job, day))
     return job.store(detail, "wide/user_paper_detail").where(F.col("dt") == day)
 
 
-def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+REPORTS = {
+    "paper_avg_time_score": Q.paper_avg_time_score,
+    "paper_score_range": Q.paper_score_range,
+    "paper_score_segment_users": Q.paper_score_segment_users,
+    "paper_pass_rate": Q.paper_pass_rate,
+    "question_error_rate": Q.question_error_rate,
+}
+
+
+def _store_report(job: Job, name: str, answers: DataFrame, d: Q.DayDimensions) -> DataFrame:
+    if name in REPORTS:
+        df = REPORTS[name](Q.weighted_answers(answers, d), d.day)
+    else:
+        df = Q.paper_ranked_users(answers, d, best=name == "paper_top3_users")
+    return job.store(df, f"report/{name}").where(F.col("dt") == d.day)
+
+
+def _report(spark: SparkSession, data_dir: str, name: str, day: str | None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _day(job)
-    d = _day_dims(job, day)
-    weighted = Q.weighted_answers(_answers(job), d)
-    df = {
-        "paper_avg_time_score": lambda: Q.paper_avg_time_score(weighted, day),
-        "paper_score_range": lambda: Q.paper_score_range(weighted, day),
-        "paper_top3_users": lambda: Q.paper_ranked_users(weighted, d, best=True),
-        "paper_low3_users": lambda: Q.paper_ranked_users(weighted, d, best=False),
-        "paper_score_segment_users": lambda: Q.paper_score_segment_users(weighted, day),
-        "paper_pass_rate": lambda: Q.paper_pass_rate(weighted, day),
-        "question_error_rate": lambda: Q.question_error_rate(weighted, day),
-    }[name]()
-    return job.store(df, f"report/{name}").where(F.col("dt") == day)
+    return _store_report(job, name, _answers(job), _day_dims(job, _day(job, day)))
 
 
-def paper_avg_time_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "paper_avg_time_score")
+def paper_avg_time_score(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "paper_avg_time_score", day)
 
 
-def paper_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "paper_score_range")
+def paper_score_range(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "paper_score_range", day)
 
 
-def paper_top3_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "paper_top3_users")
+def paper_top3_users(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "paper_top3_users", day)
 
 
-def paper_low3_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "paper_low3_users")
+def paper_low3_users(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "paper_low3_users", day)
 
 
-def paper_score_segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _report(spark, data_dir, "paper_score_segment_users")
+def paper_score_segment_users(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    out = _report(spark, data_dir, "paper_score_segment_users", day)
     return out.orderBy("paperviewid", F.col("score_segment").asc_nulls_first())
 
 
-def paper_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, data_dir, "paper_pass_rate")
+def paper_pass_rate(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _report(spark, data_dir, "paper_pass_rate", day)
 
 
-def question_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _report(spark, data_dir, "question_error_rate")
+def question_error_rate(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    out = _report(spark, data_dir, "question_error_rate", day)
     return out.orderBy(F.col("errcount").desc(), "questionid", "dn")
 
 
@@ -204,7 +219,7 @@ def score_by_member_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def overwrite_day_partitions(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Load all days of the answer log, then reload one day; other days stay as stored."""
     job = Job(spark, data_dir)
-    day = day or _day(job)
+    day = _day(job, day)
     path = job.path("reload/qz_member_paper_question")
     answers = _answers(job)
     overwrite_partitions(answers, path)
@@ -214,26 +229,23 @@ def overwrite_day_partitions(spark: SparkSession, data_dir: str, day: str | None
 
 def compact_day_files(spark: SparkSession, data_dir: str, day: str | None = None,
                       target_bytes: int = COMPACT_TARGET_BYTES) -> DataFrame:
-    """Rewrite one day's partitions of the clean answer table into few large files.
+    """Rewrite one day of the clean answer table into files of about ``target_bytes``.
 
-    The day is read from the stored table, rewritten to a staging folder with
-    one writer task per (dt, dn) partition (``rebalance`` sized by the
-    day's bytes), and then swapped in by a partition overwrite.
+    Small files are merged and large ones split: the rows are dealt in ranges
+    of tenant and row hash, one range per file.  They are written to a staging
+    folder first and then replace the day, so a stop in between loses nothing.
     """
     job = Job(spark, data_dir)
-    day = day or _day(job)
-    answers = _answers(job)
-    path = job.path("compact/qz_member_paper_question")
-    overwrite_partitions(answers, path)
-    stored = read_stored(spark, path, answers.schema).where(F.col("dt") == day)
-    size = _partition_bytes(spark, f"{path}/dt={day}")
-    files = max(1, -(-size // target_bytes))
-    staged_path = job.path("compact/_staging", f"dt={day}")
-    staged = stored.repartition(files, "dt", "dn")
-    staged.write.mode("overwrite").option("compression", "zstd").partitionBy("dt", "dn") \
-        .parquet(staged_path)
-    compacted = read_stored(spark, staged_path, answers.schema)
-    overwrite_partitions(compacted.repartition(files, "dt", "dn"), path)
+    day = _day(job, day)
+    name, answers = "clean/qz_member_paper_question", _answers(job)
+    path, staging = job.path(name), job.path("compact", f"dt={day}")
+    if not any(part.startswith(f"{day}/") for part in held_partitions(spark, path)):
+        job.store_day(answers, name, day)
+    files = max(1, -(-_partition_bytes(spark, f"{path}/dt={day}") // target_bytes))
+    replace_table(read_stored(spark, path, answers.schema).where(F.col("dt") == day), staging, ("dt", "dn"))
+    staged = read_stored(spark, staging, answers.schema)
+    ranges = staged.repartitionByRange(files, "dn", F.xxhash64(*staged.columns))
+    overwrite_partitions(ranges, path, gather=False)
     return read_stored(spark, path, answers.schema).where(F.col("dt") == day)
 
 
@@ -250,26 +262,15 @@ def quiz_daily_run(spark: SparkSession, data_dir: str, day: str | None = None) -
     """Load the answer log and sixteen dimension logs, build the day's five dimensions,
     the answer detail and the seven reports; return the question error report."""
     job = Job(spark, data_dir)
-    day = day or _day(job)
-    answers = job.store(_answers(job), "clean/qz_member_paper_question")
-    dims = {log: job.store(df, f"clean/{log}") for log, df in _dims(job).items()}
-    d = Q.DayDimensions(dims, day)
-    stored = Q.DayDimensions.__new__(Q.DayDimensions)
-    stored.day = day
-    stored.chapter = job.store(d.chapter, "wide/quiz_chapter_wide").where(F.col("dt") == day)
-    stored.course = job.store(d.course, "wide/quiz_course_wide").where(F.col("dt") == day)
-    stored.major = job.store(d.major, "wide/quiz_major_wide").where(F.col("dt") == day)
-    stored.paper = job.store(d.paper, "wide/quiz_paper_wide").where(F.col("dt") == day)
-    stored.question = job.store(d.question, "wide/quiz_question_wide").where(F.col("dt") == day)
-    job.store(Q.user_paper_detail(answers, stored), "wide/user_paper_detail")
-    weighted = Q.weighted_answers(answers, stored)
-    job.store(Q.paper_avg_time_score(weighted, day), "report/paper_avg_time_score")
-    job.store(Q.paper_score_range(weighted, day), "report/paper_score_range")
-    job.store(Q.paper_ranked_users(weighted, stored, best=True), "report/paper_top3_users")
-    job.store(Q.paper_ranked_users(weighted, stored, best=False), "report/paper_low3_users")
-    job.store(Q.paper_score_segment_users(weighted, day), "report/paper_score_segment_users")
-    job.store(Q.paper_pass_rate(weighted, day), "report/paper_pass_rate")
-    out = job.store(Q.question_error_rate(weighted, day), "report/question_error_rate")
+    day = _day(job, day)
+    answers = job.store_day(_answers(job), "clean/qz_member_paper_question", day)
+    for log, df in _dims(job).items():
+        job.store_day(df, f"clean/{log}", day)
+    d = _day_dims(job, day)
+    job.store(Q.user_paper_detail(answers, d), "wide/user_paper_detail")
+    for name in (*REPORTS, "paper_top3_users", "paper_low3_users"):
+        _store_report(job, name, answers, d)
+    out = job.stored("report/question_error_rate", Q.question_error_rate(Q.weighted_answers(answers, d), day).schema)
     return out.where(F.col("dt") == day).orderBy(F.col("errcount").desc(), "questionid", "dn")
 
 

@@ -1,7 +1,7 @@
 """Course sales jobs: clean and bucketed loads, the sales wide table and sales metrics.
 
-Each function takes ``(spark, data_dir)``.  The report day is the newest day
-of the cart log.
+Each function takes ``(spark, data_dir)``; those about one day also take ``day``
+(yyyyMMdd), by default the newest day of the cart log.
 """
 
 from __future__ import annotations
@@ -9,17 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.jobs.common import Job, latest_day
+from campusflow.jobs.common import Job, check_day, latest_day, setting
 from campusflow.plans import clean
 from campusflow.plans import sales as S
 from campusflow.session import catalog_database
-from campusflow.sources.sinks import ensure_database, write_bucketed
+from campusflow.sources.sinks import ensure_database, held_partitions, write_bucketed
 
 BUCKETS = 10
 
 
-def _day(job: Job) -> str:
-    return latest_day(job.raw.cart_log)
+def _day(job: Job, day: str | None = None) -> str:
+    return check_day(day) if day else latest_day(job.raw.cart_log)
+
+
+def _bucket_layout(spark: SparkSession):
+    """Buckets are on orderid alone while the join also matches dt and dn; this lets the join use them."""
+    return setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
 
 
 def ingest_sale_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +42,14 @@ def ingest_shopping_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.store(clean.carts(job.raw.cart_log), "clean/course_shopping_cart")
 
 
-def _bucketed(job: Job, df: DataFrame, name: str) -> DataFrame:
+def _bucketed(job: Job, df: DataFrame, name: str, day: str | None = None) -> DataFrame:
+    """Replace the partitions that ``df`` holds in a bucketed table; given ``day``, only it and those not held yet."""
     database = catalog_database(job.spark, job.data_dir)
     ensure_database(job.spark, database)
     table = f"`{database}`.`{name}`"
+    held = held_partitions(job.spark, job.path("bucketed", name)) if day else []
+    if held:
+        df = df.where((F.col("dt") == day) | ~F.concat_ws("/", "dt", "dn").isin(held))
     write_bucketed(df, table, job.path("bucketed", name), "orderid", BUCKETS)
     return job.spark.table(table)
 
@@ -56,57 +65,55 @@ def ingest_shopping_carts_bucketed(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _detail(job: Job, day: str | None, strategy: str) -> DataFrame:
-    courses = clean.sale_courses(job.raw.sale_course_log)
+    """The wide table of ``day`` (all days when None); ``bucketed`` first brings the day's rows into the buckets."""
+    courses, carts, pays = (clean.sale_courses(job.raw.sale_course_log), clean.carts(job.raw.cart_log),
+                            clean.course_payments(job.raw.course_pay_log))
     if strategy == "bucketed":
-        # Buckets are on orderid alone while the join also matches dt and dn;
-        # this lets the planner use the bucket layout for that join.
-        job.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
-        carts = _bucketed(job, clean.carts(job.raw.cart_log), "course_shopping_cart_cluster")
-        pays = _bucketed(job, clean.course_payments(job.raw.course_pay_log), "course_pay_cluster")
-    else:
-        carts = clean.carts(job.raw.cart_log)
-        pays = clean.course_payments(job.raw.course_pay_log)
+        of_day = F.lit(True) if day is None else F.col("dt") == day
+        carts = _bucketed(job, carts.where(of_day), "course_shopping_cart_cluster")
+        pays = _bucketed(job, pays.where(of_day), "course_pay_cluster")
     return S.sale_course_detail(carts, courses, pays, day, strategy)
 
 
-def _detail_job(spark: SparkSession, data_dir: str, strategy: str) -> DataFrame:
+def _detail_job(spark: SparkSession, data_dir: str, strategy: str, day: str | None) -> DataFrame:
     job = Job(spark, data_dir)
-    day = _day(job)
-    stored = job.store(_detail(job, day, strategy), f"wide/sale_course_detail_{strategy}")
+    day = _day(job, day)
+    with _bucket_layout(spark):
+        stored = job.store(_detail(job, day, strategy), f"wide/sale_course_detail_{strategy}")
     return stored.where(F.col("dt") == day)
 
 
-def sale_course_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _detail_job(spark, data_dir, "plain")
+def sale_course_detail(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _detail_job(spark, data_dir, "plain", day)
 
 
-def sale_course_detail_salted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _detail_job(spark, data_dir, "salted")
+def sale_course_detail_salted(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _detail_job(spark, data_dir, "salted", day)
 
 
-def sale_course_detail_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _detail_job(spark, data_dir, "broadcast")
+def sale_course_detail_broadcast(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _detail_job(spark, data_dir, "broadcast", day)
 
 
-def sale_course_detail_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _detail_job(spark, data_dir, "bucketed")
+def sale_course_detail_bucketed(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    return _detail_job(spark, data_dir, "bucketed", day)
 
 
 def sales_daily_run(spark: SparkSession, data_dir: str, day: str | None = None,
                     strategy: str = "bucketed") -> DataFrame:
     """Load courses, carts and payments (plain and bucketed), then the day's wide table."""
     job = Job(spark, data_dir)
-    day = day or _day(job)
-    courses = job.store(clean.sale_courses(job.raw.sale_course_log), "clean/sale_course")
-    carts = job.store(clean.carts(job.raw.cart_log), "clean/course_shopping_cart")
-    pays = job.store(clean.course_payments(job.raw.course_pay_log), "clean/course_pay")
-    b_carts = _bucketed(job, clean.carts(job.raw.cart_log), "course_shopping_cart_cluster")
-    b_pays = _bucketed(job, clean.course_payments(job.raw.course_pay_log), "course_pay_cluster")
+    day = _day(job, day)
+    courses = job.store_day(clean.sale_courses(job.raw.sale_course_log), "clean/sale_course", day)
+    carts = job.store_day(clean.carts(job.raw.cart_log), "clean/course_shopping_cart", day)
+    pays = job.store_day(clean.course_payments(job.raw.course_pay_log), "clean/course_pay", day)
+    b_carts = _bucketed(job, carts, "course_shopping_cart_cluster", day)
+    b_pays = _bucketed(job, pays, "course_pay_cluster", day)
     if strategy == "bucketed":
-        spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         carts, pays = b_carts, b_pays
-    detail = S.sale_course_detail(carts, courses, pays, day, strategy)
-    return job.store(detail, "wide/sale_course_detail").where(F.col("dt") == day)
+    with _bucket_layout(spark):
+        detail = job.store(S.sale_course_detail(carts, courses, pays, day, strategy), "wide/sale_course_detail")
+    return detail.where(F.col("dt") == day)
 
 
 def cart_payment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

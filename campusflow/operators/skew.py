@@ -1,7 +1,7 @@
 """Join strategies for a large fact side against a small or skewed dimension.
 
-* ``checked_broadcast`` broadcasts a side only after counting it against a
-  row bound; above the bound the caller's plan stays a shuffle join.
+* ``broadcast_small`` broadcasts a side only after measuring its bytes.
+* ``skew_safe_left_join`` does so too, and salts the join of a larger side.
 * ``salted_left_join`` spreads every key of the fact side over ``n`` salts
   taken from a hash of the row itself (deterministic, so reruns agree) and
   copies each dimension row once per salt.  A key that holds a third of
@@ -11,17 +11,36 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 128 * 1024 * 1024
 SALT = "_salt"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(df) if small else df), small
+def _measured_bytes(df: DataFrame) -> DataFrame:
+    """One row: a bound on the bytes that ``df`` (flat columns) takes in memory."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+    return df.agg(F.coalesce(F.sum(sum(texts, F.lit(16 + 16 * len(df.columns)).cast("bigint"))), F.lit(0)).alias("bytes"))
+
+
+def broadcast_small(*sides: DataFrame, max_bytes: int = BROADCAST_BYTES) -> list[DataFrame]:
+    """``sides``, each marked for broadcast if its measured size is at most ``max_bytes``, else unchanged.
+
+    One job measures all of them; only their sizes come to the driver.
+    """
+    sizes = reduce(DataFrame.unionAll, [_measured_bytes(df).withColumn("i", F.lit(i)) for i, df in enumerate(sides)])
+    small = {row.i for row in sizes.collect() if row.bytes <= max_bytes}
+    return [F.broadcast(df) if i in small else df for i, df in enumerate(sides)]
+
+
+def skew_safe_left_join(fact: DataFrame, dim: DataFrame, keys: list[str], salts: int = 100,
+                        max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A left join that no hot key slows down: by broadcast where ``dim`` is small, else salted."""
+    side, = broadcast_small(dim, max_bytes=max_bytes)
+    return fact.join(side, keys, "left") if side is not dim else salted_left_join(fact, dim, keys, salts)
 
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, keys: list[str], n: int = 100,

@@ -10,7 +10,6 @@ source folders never overwrite each other's partitions.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -45,14 +44,6 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; falls back to the warehouse."""
-    value = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
-    if value:
-        return value.rstrip("/")
-    return os.path.join(warehouse_root(spark), "_checkpoints")
-
-
 def warehouse_root(spark: SparkSession) -> str:
     explicit = _conf(spark, WAREHOUSE_CONF)
     if explicit:

@@ -31,50 +31,40 @@ KIND_TYPES = {"text": "string", "int0": "int", "id": "bigint", "dec": "decimal(1
               "dec0": "decimal(10,1)"}
 
 
-def _raw_keys(log: str, extra: tuple[str, ...] = ()) -> list[str]:
-    keys = [name for name, _ in LOOKUP_SPECS[log]]
-    keys += list(ALTERNATE_KEYS.get(log, {}).values())
-    keys += [k for k in extra if k not in keys]
-    return keys
-
-
-def is_json_object(line: Column) -> Column:
-    """Cheap shape test done before parsing: braces at both ends of the trimmed line."""
-    return F.trim(line).rlike(r"^\{.*\}$")
+# A number outside of strings, with all that stands between it and the number before.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![0-9A-Za-z.+-])")
 
 
 def parse_object(line: Column, keys: list[str]) -> Column:
-    """One struct of text fields per line; the corrupt-record field marks bad lines."""
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in keys]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(F.trim(line), schema, _JSON_OPTIONS)
-
-
-def good_line(parsed: Column, line: Column) -> Column:
-    return is_json_object(line) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-
-
-def typed_log(lines: DataFrame, log: str, extra_keys: tuple[str, ...] = (),
-              keep_parsed: bool = False) -> DataFrame:
+    """The line's ``keys`` as a struct of text fields, numbers as written; NULL unless it is one JSON object.
+
+    The line is parsed as the first field of an outer object.  A second
+    field after it is only reached if the line holds one whole object.
+    """
+    text = F.btrim(line, F.lit(" \t\r\n"))
+    schema = T.StructType([
+        T.StructField("row", T.StructType([T.StructField(k, T.StringType()) for k in keys])),
+        T.StructField("end", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit('{"row":'), quoted, F.lit(',"end":"end"}')), schema, _JSON_OPTIONS)
+    whole = text.startswith("{") & parsed[CORRUPT].isNull() & (parsed["end"] == "end")
+    return F.when(whole, parsed["row"])
+
+
+def typed_log(lines: DataFrame, log: str) -> DataFrame:
     """Rows of one log in ``lookup_lines`` (columns ``log``, ``line``) as its clean table."""
-    keys = _raw_keys(log, extra_keys)
-    parsed = (lines.where(F.col("log") == log)
-              .select(parse_object(F.col("line"), keys).alias("j"), F.col("line"))
-              .where(good_line(F.col("j"), F.col("line")))
-              .select("j.*"))
     alternates = ALTERNATE_KEYS.get(log, {})
+    keys = [name for name, _ in LOOKUP_SPECS[log]] + list(alternates.values())
+    parsed = (lines.where(F.col("log") == log).select(parse_object(F.col("line"), keys).alias("j"))
+              .where(F.col("j").isNotNull()).select("j.*"))
     out = []
     for name, kind in LOOKUP_SPECS[log]:
-        raw = F.col(name)
-        if name in alternates:
-            raw = F.coalesce(F.col(name), F.col(alternates[name]))
+        raw = F.coalesce(name, alternates[name]) if name in alternates else F.col(name)
         out.append(_KIND_EXPR[kind](raw).cast(KIND_TYPES[kind]).alias(name))
-    if keep_parsed:
-        out += [F.col(k) for k in extra_keys]
     return parsed.select(*out)
 
 
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per line: its log, the line and whether it is a JSON object."""
-    parsed = parse_object(F.col("line"), ["_any"])
-    return lines.select("log", "line", good_line(parsed, F.col("line")).alias("is_good"))
+    return lines.select("log", "line", parse_object(F.col("line"), ["_any"]).isNotNull().alias("is_good"))

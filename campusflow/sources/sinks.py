@@ -16,20 +16,30 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DAY_PARTITIONS = ("dt", "dn")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols=DAY_PARTITIONS,
-                         compression: str = "zstd", max_records_per_file: int | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
-    writer = (df.write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .option("compression", compression))
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
-    writer.partitionBy(*partition_cols).parquet(path)
+                         compression: str = "zstd", gather: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    Rows are gathered by partition first, so a task writes few files; Spark
+    splits a partition that holds much of the rows over several tasks.
+    ``gather=False`` leaves the rows in the tasks that the caller chose.
+    """
+    rows = df.hint("rebalance", *[F.col(c) for c in partition_cols]) if gather else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", compression).partitionBy(*partition_cols).parquet(path))
+
+
+def held_partitions(spark: SparkSession, path: str) -> list[str]:
+    """The stored partitions of a table by day and tenant, as 'day/tenant'."""
+    fs, pattern = _fs(spark, f"{path}/dt=*/dn=*")
+    found = fs.globStatus(pattern) or []
+    return ["/".join(part.split("=", 1)[1] for part in str(f.getPath().toString()).split("/")[-2:]) for f in found]
 
 
 def replace_table(df: DataFrame, path: str, partition_cols=(), compression: str = "zstd") -> None:
@@ -56,7 +66,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -74,7 +84,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     jvm = spark.sparkContext._jvm
     fs, target = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
@@ -106,7 +116,7 @@ class VersionedTable:
         return f"{self.path}/_CURRENT"
 
     def state(self) -> dict:
-        text = _read_text(self.spark, self._pointer)
+        text = read_text(self.spark, self._pointer)
         return json.loads(text) if text else {}
 
     def read(self) -> DataFrame:
@@ -121,7 +131,7 @@ class VersionedTable:
         replace_table(df, f"{self.path}/v={version}", partition_cols)
         new_state = dict(state or {})
         new_state["version"] = version
-        _write_text_atomic(self.spark, self._pointer, json.dumps(new_state, sort_keys=True))
+        write_text(self.spark, self._pointer, json.dumps(new_state, sort_keys=True))
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
@@ -143,7 +153,10 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int
             f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
             f"PARTITIONED BY ({parts}) CLUSTERED BY (`{key}`) SORTED BY (`{key}`) "
             f"INTO {int(buckets)} BUCKETS LOCATION '{path}'")
-    ordered = df.select(*[c for c in spark.table(table).columns])
+    # Spark puts a row into the bucket that the hash of its key names: all rows of a
+    # partition's bucket go to one task, which writes them as one sorted file.
+    bucket = F.pmod(F.hash(key), F.lit(int(buckets)))
+    ordered = df.select(*spark.table(table).columns).repartition(*partition_cols, bucket)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:

@@ -82,4 +82,3 @@ ALTERNATE_KEYS: dict[str, dict[str, str]] = {
 }
 
 QUIZ_DIMENSION_LOGS = tuple(name for name in LOOKUP_SPECS if name.startswith("qz_"))
-MEMBER_LOOKUP_LOGS = ("base_ad", "base_website", "vip_level")

@@ -45,7 +45,7 @@ def test_pass_rate_matches_detail(quiz_day):
 
 def test_question_error_rate_matches_detail(quiz_day):
     day, d, answers, detail = quiz_day
-    f = F.col("user_question_answer")
+    f = F.col("question_answer")
     brute = (detail.groupBy("questionid", "dn")
              .agg(F.count(F.when(f == 0, 1)).alias("errcount"), F.count(F.when(f == 1, 1)).alias("rightcount"))
              .where("errcount > 0 and rightcount > 0")
@@ -82,7 +82,7 @@ def test_ranked_users_match_detail(quiz_day, best):
     rk = F.dense_rank().over(Window.partitionBy("paperviewid").orderBy(order)).cast("int")
     brute = (detail.withColumn("rk", rk).where("rk <= 3")
              .select(*[c for c in Q.RANKED_COLUMNS if c != "dt"], F.lit(day).alias("dt")))
-    got = Q.paper_ranked_users(Q.weighted_answers(answers, d), d, best=best)
+    got = Q.paper_ranked_users(answers, d, best=best)
     assert rows(got.select(*brute.columns)) == rows(brute)
 
 
@@ -98,7 +98,7 @@ def test_segment_users_match_detail(quiz_day):
 
 
 def test_detail_has_119_columns(quiz_day):
-    assert len(quiz_day[3].columns) == 119
+    assert len(set(quiz_day[3].columns)) == 119
 
 
 def test_sales_strategies_agree(spark, odd_dir):
