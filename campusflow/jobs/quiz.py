@@ -7,8 +7,11 @@ partitions, so a rerun of a day leaves one copy.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from campusflow.jobs.common import Job, check_day, fingerprint, latest_day
 from campusflow.plans import clean
@@ -38,19 +41,23 @@ def _day(job: Job, day: str | None = None) -> str:
 def _day_dims(job: Job, day: str) -> Q.DayDimensions:
     """The day's five wide tables as stored; they are built again when the lookup lines have changed.
 
-    The mark that names the lines' state is written last, so a stopped build is repeated.
-    A day's tables are small, so the tenants share files.
+    The mark beside them names the lines' state and the tables' columns.  It
+    is written last, so a stopped build is repeated.  A day's tables are
+    small, so the tenants share files.
     """
-    built = Q.day_dimensions(_dims(job), day)
     mark, state = job.path("wide", f"_dimensions_{day}"), fingerprint(job.raw.lookup_lines)
-    if read_text(job.spark, mark) != state:
+    built = json.loads(read_text(job.spark, mark) or "{}")
+    if built.get("state") != state:
+        wide = Q.day_dimensions(_dims(job), day)
         for name in Q.WIDE_TABLES:
-            job.store(getattr(built, name), f"wide/quiz_{name}_wide", ("dt",))
-        write_text(job.spark, mark, state)
-    return Q.DayDimensions(day, **{
-        name: job.stored(f"wide/quiz_{name}_wide", getattr(built, name).schema)
-              .where(F.col("dt") == day).select(getattr(built, name).columns)
-        for name in Q.WIDE_TABLES})
+            job.store(getattr(wide, name), f"wide/quiz_{name}_wide", ("dt",))
+        built = {"state": state, "schemas": {n: getattr(wide, n).schema.jsonValue() for n in Q.WIDE_TABLES}}
+        write_text(job.spark, mark, json.dumps(built))
+
+    def read(name: str) -> DataFrame:
+        schema = StructType.fromJson(built["schemas"][name])
+        return job.stored(f"wide/quiz_{name}_wide", schema).where(F.col("dt") == day).select(schema.names)
+    return Q.DayDimensions(day, **{name: read(name) for name in Q.WIDE_TABLES})
 
 
 def ingest_quiz_answers(spark: SparkSession, data_dir: str) -> DataFrame:

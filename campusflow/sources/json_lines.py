@@ -15,9 +15,7 @@ from pyspark.sql import types as T
 from campusflow.functions import columns as C
 from campusflow.sources.specs import ALTERNATE_KEYS, LOOKUP_SPECS
 
-CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
-                 "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 _KIND_EXPR = {
     "text": lambda c: c,
@@ -37,27 +35,28 @@ _BARE_NUMBER = (r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
 
 
 def parse_object(line: Column, keys: list[str]) -> Column:
-    """The line's ``keys`` as a struct of text fields, numbers as written; NULL unless it is one JSON object.
+    """The line's ``keys`` as text in the field ``row``, numbers as written.
 
-    The line is parsed as the first field of an outer object.  A second
-    field after it is only reached if the line holds one whole object.
+    The line is parsed as the first field of an outer object.  The second
+    field, ``end``, is only reached if the line holds one whole object.
     """
-    text = F.btrim(line, F.lit(" \t\r\n"))
-    schema = T.StructType([
-        T.StructField("row", T.StructType([T.StructField(k, T.StringType()) for k in keys])),
-        T.StructField("end", T.StringType()), T.StructField(CORRUPT, T.StringType())])
-    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
-    parsed = F.from_json(F.concat(F.lit('{"row":'), quoted, F.lit(',"end":"end"}')), schema, _JSON_OPTIONS)
-    whole = text.startswith("{") & parsed[CORRUPT].isNull() & (parsed["end"] == "end")
-    return F.when(whole, parsed["row"])
+    schema = T.StructType([T.StructField("row", T.StructType([T.StructField(k, T.StringType()) for k in keys])),
+                           T.StructField("end", T.StringType())])
+    quoted = F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    return F.from_json(F.concat(F.lit('{"row":'), quoted, F.lit(',"end":"end"}')), schema, _JSON_OPTIONS)
+
+
+def _opens_object(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\n")).startswith("{")
 
 
 def typed_log(lines: DataFrame, log: str) -> DataFrame:
     """Rows of one log in ``lookup_lines`` (columns ``log``, ``line``) as its clean table."""
     alternates = ALTERNATE_KEYS.get(log, {})
     keys = [name for name, _ in LOOKUP_SPECS[log]] + list(alternates.values())
-    parsed = (lines.where(F.col("log") == log).select(parse_object(F.col("line"), keys).alias("j"))
-              .where(F.col("j").isNotNull()).select("j.*"))
+    parsed = (lines.where((F.col("log") == log) & _opens_object(F.col("line")))
+              .select(parse_object(F.col("line"), keys).alias("j"))
+              .where(F.col("j.end").isNotNull()).select("j.row.*"))
     out = []
     for name, kind in LOOKUP_SPECS[log]:
         raw = F.coalesce(name, alternates[name]) if name in alternates else F.col(name)
@@ -67,4 +66,6 @@ def typed_log(lines: DataFrame, log: str) -> DataFrame:
 
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per line: its log, the line and whether it is a JSON object."""
-    return lines.select("log", "line", parse_object(F.col("line"), ["_any"]).isNotNull().alias("is_good"))
+    line = F.col("line")
+    good = _opens_object(line) & parse_object(line, ["_any"])["end"].isNotNull()
+    return lines.select("log", "line", F.coalesce(good, F.lit(False)).alias("is_good"))

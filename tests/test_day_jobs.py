@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from glob import glob
 
 import pytest
@@ -67,11 +68,9 @@ def test_bucketed_tables_hold_one_file_a_bucket(spark, logs):
 
 def test_a_paper_view_with_two_names_gives_one_row_per_detail_row(spark, small_dir):
     job = Job(spark, small_dir)
-    day, answers = quiz._day(job), quiz._answers(job)
-    dims = quiz._dims(job)
-    views = dims["qz_paper_view"]
-    dims["qz_paper_view"] = views.union(views.withColumn("paperviewname", F.concat("paperviewname", F.lit(" (2)"))))
-    d = Q.day_dimensions(dims, day)
+    answers, d = quiz._answers(job), quiz._day_dims(job, quiz._day(job))
+    renamed = d.paper.withColumn("paperviewname", F.concat("paperviewname", F.lit(" (2)")))
+    d = replace(d, paper=d.paper.union(renamed))
     detail = Q.user_paper_detail(answers, d)
     best = detail.groupBy("paperviewid").agg(F.max("score").alias("score"))
     expected = detail.join(best, ["paperviewid", "score"]).count()
