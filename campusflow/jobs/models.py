@@ -19,8 +19,17 @@ def _tenants(df: DataFrame) -> list[str]:
     return [r[0] for r in df.select("dn").distinct().orderBy("dn").collect()]
 
 
-def item_response_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fit_job(spark: SparkSession, data_dir: str) -> Job:
+    """A job whose fits may checkpoint: in the cluster's checkpoint folder, else under the warehouse scope."""
     job = Job(spark, data_dir)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(job.path("checkpoints"))
+    return job
+
+
+def item_response_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difficulty of every question; the learners' abilities are stored as ``model/learner_ability``."""
+    job = _fit_job(spark, data_dir)
     answers = job.raw.quiz_answer_log
     abilities, difficulties = M.item_response(answers)
     replace_table(abilities, job.path("model/learner_ability"), ("dn",))
@@ -40,17 +49,17 @@ def answer_correct_model(spark: SparkSession, data_dir: str, cut_day: str | None
 
 
 def paper_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = Job(spark, data_dir)
+    job = _fit_job(spark, data_dir)
     answers = job.raw.quiz_answer_log
     return M.recommend_papers(answers, _tenants(answers))
 
 
 def member_payer_model(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    training = M.payer_training_set(clean.members(job.raw.member_log),
-                                    clean.registrations(job.raw.member_reg_log),
-                                    clean.member_payments(job.raw.member_pay_log))
-    model, scored = M.payer_model(training)
+    registered = M.registered_members(clean.members(job.raw.member_log),
+                                      clean.registrations(job.raw.member_reg_log),
+                                      clean.member_payments(job.raw.member_pay_log))
+    model, scored = M.payer_model(registered)
     model.write().overwrite().save(job.path("model/member_payer"))
     return scored
 

@@ -10,7 +10,8 @@
   the learner and the question, computed from training days only.
 * ``recommend_papers`` uses implicit-feedback ALS per tenant.
 * ``payer_model`` predicts a first payment within seven days of
-  registration from channel, site, ad and level.
+  registration from channel, site, ad and level, for later registrations
+  than those it learned from.
 * ``learner_clusters`` runs k-means per tenant on standardised activity
   features.
 """
@@ -18,6 +19,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import columns as C
 from campusflow.operators.ranking import top_n
+from campusflow.operators.skew import broadcast_small
 
 
 log = logging.getLogger(__name__)
@@ -41,7 +44,8 @@ def _sigmoid(x):
 
 def response_counts(answers_raw: DataFrame) -> DataFrame:
     """(userid, questionid, dn) -> answers n and right answers r."""
-    rows = answers_raw.where(F.col("questionid").isNotNull() & F.col("question_answer").isin(0, 1))
+    rows = answers_raw.where(F.col("questionid").isNotNull() & F.col("userid").isNotNull() & F.col("dn").isNotNull()
+                            & F.col("question_answer").isin(0, 1))
     return (rows.groupBy("userid", "questionid", "dn")
             .agg(F.count(F.lit(1)).cast("double").alias("n"),
                  F.sum(F.col("question_answer")).cast("double").alias("r")))
@@ -53,40 +57,48 @@ def _newton(pairs: DataFrame, params: DataFrame, key: str, other: DataFrame, oth
 
     For abilities (sign +1): logit = a - b; for difficulties (sign -1) the
     same logit with the roles swapped.  Gradient and curvature include the
-    L2 penalty 0.5 * theta^2.
+    L2 penalty 0.5 * theta^2.  A step is at most 2, so that no parameter
+    leaves the range in which the curvature says something.
     """
-    j = (pairs.join(params, [key, "dn"]).join(other, [other_key, "dn"])
+    others = other.select(other_key, "dn", F.col("theta").alias("other"))
+    j = (pairs.join(others, [other_key, "dn"]).join(params.select(key, "dn", "theta"), [key, "dn"])
          .withColumn("p", _sigmoid(F.lit(sign) * (F.col("theta") - F.col("other")))))
-    step = (j.groupBy(key, "dn", "theta")
+    sums = (j.groupBy(key, "dn", "theta")
             .agg(F.sum(F.lit(sign) * (F.col("n") * F.col("p") - F.col("r"))).alias("g"),
                  F.sum(F.col("n") * F.col("p") * (1 - F.col("p"))).alias("h")))
-    new_theta = F.col("theta") - (F.col("g") + F.col("theta")) / (F.col("h") + F.lit(1.0))
-    return step.select(key, "dn", new_theta.alias("theta"))
+    step = F.greatest(F.lit(-2.0), F.least(F.lit(2.0), -(F.col("g") + F.col("theta")) / (F.col("h") + F.lit(1.0))))
+    return sums.withColumn("step", step).select(key, "dn", (F.col("theta") + F.col("step")).alias("theta"), "step")
 
 
 def item_response(answers_raw: DataFrame, max_sweeps: int = 200,
                   tol: float = 1e-7) -> tuple[DataFrame, DataFrame]:
     """Learner abilities and question difficulties per tenant (penalised 1PL model).
 
-    Every sweep's parameters are checkpointed to the shared checkpoint
-    folder, which cuts the lineage; sweeps stop once no difficulty moves
-    by more than ``tol``.
+    A sweep steps all abilities, then all difficulties, and then moves both by
+    the tenant's mean: the likelihood depends on their difference alone, so the
+    penalty sets their common level, which single steps reach only slowly.
+    Sweeps end once nothing moves by more than ``tol``; a fit that has not
+    settled after ``max_sweeps`` is an error.  Parameters are checkpointed at
+    every step; only one row per tenant comes to the driver.
     """
     pairs = response_counts(answers_raw).checkpoint()
-    a = pairs.select("userid", "dn").distinct().withColumn("theta", F.lit(0.0)).checkpoint()
-    b = pairs.select("questionid", "dn").distinct().withColumn("theta", F.lit(0.0)).checkpoint()
-    for _ in range(max_sweeps):
-        a = _newton(pairs, a, "userid", b.withColumnRenamed("theta", "other"),
-                    "questionid", 1.0).checkpoint()
-        new_b = _newton(pairs, b, "questionid", a.withColumnRenamed("theta", "other"),
-                        "userid", -1.0).checkpoint()
-        moved = (new_b.join(b.withColumnRenamed("theta", "old"), ["questionid", "dn"])
-                 .agg(F.max(F.abs(F.col("theta") - F.col("old")))).first()[0])
-        b = new_b
-        log.info("item response sweep: largest difficulty change %s", moved)
-        if moved is None or moved < tol:
-            break
-    return a.withColumnRenamed("theta", "ability"), b.withColumnRenamed("theta", "difficulty")
+    a, b = (pairs.select(key, "dn").distinct().withColumn("theta", F.lit(0.0)).checkpoint()
+            for key in ("userid", "questionid"))
+    fits = broadcast_small(b)[0] is not b
+    for sweep in range(max_sweeps):
+        a = _newton(pairs, a, "userid", F.broadcast(b) if fits else b, "questionid", 1.0).checkpoint()
+        b = _newton(pairs, F.broadcast(b) if fits else b, "questionid", a, "userid", -1.0).checkpoint()
+        tenants = (a.select("dn", "theta", "step").unionAll(b.select("dn", "theta", "step")).groupBy("dn")
+                   .agg(F.avg("theta").alias("level"), F.max(F.abs("step")).alias("moved")).collect())
+        moved = max((max(t.moved, abs(t.level)) for t in tenants), default=0.0)
+        log.info("item response sweep %d: largest change %s", sweep, moved)
+        if moved < tol:
+            return a.select("userid", "dn", F.col("theta").alias("ability")), b.select("questionid", "dn", F.col("theta").alias("difficulty"))
+        level = F.lit(0.0)
+        for t in tenants:
+            level = F.when(F.col("dn").eqNullSafe(t.dn), F.lit(t.level)).otherwise(level)
+        a, b = (side.withColumn("theta", F.col("theta") - level) for side in (a, b))
+    raise RuntimeError(f"the item response fit still moves by {moved} after {max_sweeps} sweeps")
 
 
 def difficulty_report(answers_raw: DataFrame, difficulties: DataFrame) -> DataFrame:
@@ -148,33 +160,56 @@ def log_loss(scored: DataFrame) -> DataFrame:
                       F.count(F.lit(1)).alias("rows"))
 
 
+def numbered(ids: DataFrame, key: str, name: str, parts: int = 1024) -> DataFrame:
+    """``ids`` (distinct values of ``key``) with numbers from 0 without gaps, the same in every run.
+
+    Rows are numbered within ``parts`` hashed parts; each part starts where the one before ends.
+    """
+    placed = ids.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(key)) - 1
+    return (placed.withColumn("place", place).join(F.broadcast(starts), "part")
+            .select(key, (F.col("start") + F.col("place")).cast("int").alias(name)))
+
+
 def recommend_papers(answers_raw: DataFrame, tenants: list[str], k: int = 5, seed: int = 11) -> DataFrame:
-    """Top ``k`` untaken papers per learner from implicit-feedback ALS, one model per tenant."""
-    taken = (answers_raw.groupBy("userid", "paperviewid", "dn")
-             .agg(F.count(F.lit(1)).cast("float").alias("n")))
-    out = None
+    """Top ``k`` untaken papers per learner from implicit-feedback ALS, one model per tenant.
+
+    A learner who took t papers needs the best t + ``k`` to find ``k`` new ones.  Learners
+    are asked for in groups whose t lies within a factor of two, so most get few rows.
+    """
+    taken = (answers_raw.where(F.col("userid").isNotNull() & F.col("paperviewid").isNotNull())
+             .groupBy("userid", "paperviewid", "dn").agg(F.count(F.lit(1)).cast("float").alias("n")))
+    out = []
     for dn in tenants:
-        t = taken.where(F.col("dn") == dn).select(F.col("userid").cast("int").alias("u"),
-                                                  F.col("paperviewid").cast("int").alias("i"), "n")
+        mine = taken.where(F.col("dn") == dn).drop("dn").checkpoint()
+        users = numbered(mine.select("userid").distinct(), "userid", "u").checkpoint()
+        papers = numbered(mine.select("paperviewid").distinct(), "paperviewid", "i").checkpoint()
+        rated = mine.join(users, "userid").join(papers, "paperviewid").select("u", "i", "n").checkpoint()
         als = ALS(userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=8, maxIter=10,
                   regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop")
-        model = als.fit(t)
-        items = model.itemFactors.count()
-        recs = (model.recommendForAllUsers(items)
-                .select(F.col("u").cast("bigint").alias("userid"), F.explode("recommendations").alias("x"))
-                .select("userid", F.col("x.i").cast("bigint").alias("paperviewid"),
-                        F.col("x.rating").cast("double").alias("score"))
-                .withColumn("dn", F.lit(dn)))
-        out = recs if out is None else out.unionByName(recs)
-    fresh = out.join(taken.select("userid", "paperviewid", "dn"), ["userid", "paperviewid", "dn"],
-                     "left_anti")
-    ranked = top_n(fresh, ["userid", "dn"], [F.col("score").desc(), F.col("paperviewid").asc()], k, "rnk")
+        model = als.fit(rated)
+        sizes = rated.groupBy("u").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("power")).checkpoint()
+        for (power,) in sizes.select("power").distinct().orderBy("power").collect():
+            recs = (model.recommendForUserSubset(sizes.where(F.col("power") == power), 2 ** power + k)
+                    .select("u", F.explode("recommendations").alias("x"))
+                    .select("u", F.col("x.i").alias("i"), F.col("x.rating").cast("double").alias("score"))
+                    .join(rated, ["u", "i"], "left_anti"))
+            out.append(recs.join(users, "u").join(papers, "i").select("userid", "paperviewid", "score", F.lit(dn).alias("dn")))
+    if not out:
+        return answers_raw.sparkSession.createDataFrame([], "userid bigint, dn string, rnk int, paperviewid bigint, score double")
+    ranked = top_n(reduce(DataFrame.unionAll, out), ["userid", "dn"], [F.col("score").desc(), F.col("paperviewid").asc()], k, "rnk")
     return ranked.select("userid", "dn", "rnk", "paperviewid", "score")
 
 
-def payer_training_set(members: DataFrame, registrations: DataFrame, payments: DataFrame,
+def registered_members(members: DataFrame, registrations: DataFrame, payments: DataFrame,
                        horizon_days: int = 7) -> DataFrame:
-    """One row per registered member: features and whether it paid within the horizon."""
+    """One row per registered member: features and whether it paid within the horizon.
+
+    The label is null while the days of the horizon are not all in ``payments``.
+    """
+    last_day = payments.agg(F.max(F.to_date("dt", "yyyyMMdd"))).first()[0]
     order = F.struct(F.col("createtime").isNull().alias("k0"), "createtime", "bdp_uuid",
                      "regsource", "websiteid", "dt")
     regs = (registrations.where(F.col("uid").isNotNull()).groupBy("uid", "dn")
@@ -186,8 +221,9 @@ def payer_training_set(members: DataFrame, registrations: DataFrame, payments: D
              .agg(F.min("memberlevel").alias("memberlevel"), F.min("ad_id").alias("ad_id")))
     first_pay = (payments.where(F.col("uid").isNotNull() & (F.col("paymoney") > 0))
                  .groupBy("uid", "dn").agg(F.min(F.to_date("dt", "yyyyMMdd")).alias("pay_day")))
-    label = (F.col("pay_day").isNotNull() & (F.col("pay_day") >= F.col("reg_day"))
-             & (F.col("pay_day") <= F.date_add("reg_day", horizon_days)))
+    paid = (F.col("pay_day").isNotNull() & (F.col("pay_day") >= F.col("reg_day"))
+            & (F.col("pay_day") <= F.date_add("reg_day", horizon_days)))
+    label = F.when(F.date_add("reg_day", horizon_days) <= F.lit(last_day), paid)
     return (regs.join(level, ["uid", "dn"], "left").join(first_pay, ["uid", "dn"], "left")
             .select("uid", "dn", "reg_day",
                     F.coalesce("regsource", F.lit("none")).alias("regsource"),
@@ -197,7 +233,15 @@ def payer_training_set(members: DataFrame, registrations: DataFrame, payments: D
                     label.cast("double").alias("label")))
 
 
-def payer_model(training: DataFrame):
+def payer_model(members: DataFrame):
+    """Learn from registrations whose horizon has passed, except the last such day; score that day and all later ones.
+
+    ``paid_7d`` of a scored member is null while its horizon is open.
+    """
+    known = members.where(F.col("label").isNotNull())
+    held_out = known.agg(F.max("reg_day")).first()[0]
+    if held_out is None:
+        raise ValueError("no registration is old enough to know whether the member paid")
     cats = ["dn", "regsource", "site", "ad", "memberlevel"]
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats],
@@ -205,9 +249,9 @@ def payer_model(training: DataFrame):
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                                      maxIter=50))
-    model = Pipeline(stages=stages).fit(training)
-    scored = (model.transform(training)
-              .select("uid", "dn", "regsource", "site", "ad", "memberlevel",
+    model = Pipeline(stages=stages).fit(known.where(F.col("reg_day") < held_out))
+    scored = (model.transform(members.where(F.col("reg_day") >= held_out))
+              .select("uid", "dn", "reg_day", "regsource", "site", "ad", "memberlevel",
                       F.col("label").cast("int").alias("paid_7d"),
                       vector_to_array("probability")[1].alias("p_pay")))
     return model, scored
