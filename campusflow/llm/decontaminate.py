@@ -1,7 +1,8 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and the units behind numbers turn into typed
-placeholders, other words lose case and punctuation.  Windows of the templates join by hash.
+placeholders, other words lose case and punctuation.  The first word of a sentence may be a name or
+just begin it, so texts are read both ways.  Windows of the same reading join by hash.
 Along each alignment of an item with a document, what fills the item's placeholders
 must correspond one to one with what fills the document's; otherwise it is another text of the same form.
 """
@@ -19,29 +20,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campusflow.llm.storage import small, stored
-from campusflow.llm.words import Words, blocks, mix
+from campusflow.llm.words import Words, blocks, mix, run_hashes
 
 LENGTH = 8
 SHARE = 0.5
 MOST_SENT = 2_000_000
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*")
+MEASURED = re.compile(rf"({NUMBER.pattern})-?([^\W\d]+|%)")
 UNITS = frozenset("mm cm m km in ft mi g kg mg lb oz t ml cl l s min h hour hours day days week weeks month months year years "
                   "minute minutes second seconds % percent euro euros dollar dollars cent cents kmh mph w kw v a hz".split())
+#: Words that often begin a sentence and are no names, in English, German, Spanish and French.
+COMMON = frozenset("""
+    a about after all also although an and another any are as at because before both but by can could did do does during each
+    either every few first for from given had has have he her here his how however i if in into is it its let many more most my
+    no not now of on once one only or our over she should since so some such than that the their then there these they this
+    those though to two under until was we were what when where which while who whom whose why with would you your
+    aber alle als am auch auf aus bei da das dem den der die dies diese dieser ein eine einer er es für im ist kann man mit nach
+    nicht sie sind und von vor wann warum was welche welcher welches wenn wer wie wir wo zu
+    al como con cuando cuál cuáles cuánto cuántos cuántas cómo de del donde dónde el ella en entre es esta este la las lo los para
+    pero por qué quién se si sin son su un una y
+    au aux avec ce ces cette combien comment dans des du elle est et il ils le les mais ne nous où par pour pourquoi quand que quel
+    quelle quelles quels qui sur une vous à""".split())
 EDGES = ".,;:!?\"'()[]{}<>*-_"
-PLAIN, NUM, UNIT, NAME = 0, 1, 2, 3
-MARKS = mix(np.arange(4, dtype=np.uint64) + np.uint64(1))
+PLAIN, NUM, UNIT, NAME, MEASURE = range(5)  # a measure is a number with its unit attached
+BEGINNINGS, NAMES = 0, 1  # what a text's reading takes the uncommon first words of sentences for
+MARKS = mix(np.arange(5, dtype=np.uint64) + np.uint64(1))
 
 
-def _word(raw: bytes) -> tuple[int, int, bool, bool]:
-    """(hash without case and punctuation, number or unit or plain, capitalised, ends a sentence) of one word."""
+def _word(raw: bytes) -> tuple[int, int, bool, bool, bool]:
+    """(hash without case and punctuation, kind but for names, capitalised, common, ends a sentence) of one word."""
     text = raw.decode()
     core = text.strip(EDGES) or text
-    kind = NUM if NUMBER.fullmatch(core) else UNIT if core.lower() in UNITS else PLAIN
-    return (xxhash.xxh64_intdigest(core.lower()), kind, core[0].isupper() and not core[1:].isupper(), text[-1] in ".!?:")
+    lower = core.lower()
+    measured = MEASURED.fullmatch(lower)
+    kind = (NUM if NUMBER.fullmatch(core) else MEASURE if measured and measured[2] in UNITS else UNIT if lower in UNITS else PLAIN)
+    return (xxhash.xxh64_intdigest(lower), kind, core[0].isupper() and not core[1:].isupper(), lower in COMMON, text[-1] in ".!?:")
 
 
-class Template:
-    """The templates of some texts: a hash and a kind of slot for each word."""
+class Facts:
+    """What is known of each word of some texts."""
 
     def __init__(self, texts: pa.Array, known: dict[bytes, tuple]):
         self.words = words = Words(texts)
@@ -53,47 +70,74 @@ class Template:
         for a, b in zip(words.start[one].tolist(), words.end[one].tolist()):
             raw = self.bytes[a:b]
             facts.append(known.get(raw) or known.setdefault(raw, _word(raw)))
-        columns = list(zip(*facts)) or [(), (), (), ()]
-        core, kind, capital, ends = (np.array(c, t)[which] for c, t in zip(columns, (np.uint64, np.int8, bool, bool)))
-        begins = np.ones(len(words), bool)  # a sentence: capitals there are no sign of a name
-        begins[1:] = ends[:-1] | (words.data[words.start[1:] - 1] == 10)
-        begins[words.first[:-1][np.diff(words.first) > 0]] = True
+        columns = list(zip(*facts)) or [()] * 5
+        self.core, kind, self.capital, self.common, ends = (
+            np.array(c, t)[which] for c, t in zip(columns, (np.uint64, np.int8, bool, bool, bool)))
+        self.begins = np.ones(len(words), bool)  # a sentence
+        self.begins[1:] = ends[:-1] | (words.data[words.start[1:] - 1] == 10)
+        self.begins[words.first[:-1][np.diff(words.first) > 0]] = True
         counted = np.zeros(len(words), bool)
         counted[1:] = kind[:-1] == NUM
         self.kind = np.where((kind == UNIT) & ~counted, PLAIN, kind)
-        self.kind[(self.kind == PLAIN) & capital & ~begins] = NAME
-        self.hashes = np.where(self.kind == PLAIN, core, MARKS[self.kind])
+        self.row = words.row()
+
+
+class Template:
+    """One reading of some texts: for each part, the word it stands at, a hash and a kind of slot."""
+
+    def __init__(self, facts: Facts, reading: int):
+        self.facts = facts
+        named = ~facts.begins | (~facts.common if reading == NAMES else False)
+        kind = np.where((facts.kind == PLAIN) & facts.capital & named, NAME, facts.kind)
+        self.word = np.repeat(np.arange(len(kind)), np.where(kind == MEASURE, 2, 1))
+        self.second = np.diff(self.word, prepend=-1) == 0  # the unit of a measure
+        self.kind = kind[self.word]
+        self.kind = np.where(self.kind == MEASURE, np.where(self.second, UNIT, NUM), self.kind)
+        self.hashes = np.where(self.kind == PLAIN, facts.core[self.word], MARKS[self.kind])
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first part and a hash of each run of ``length`` parts of one text, at least half of them plain."""
+        row = self.facts.row[self.word]
+        at = np.flatnonzero(~self.second[:max(0, len(row) - length + 1)])
+        filled = np.concatenate([[0], np.cumsum(self.kind != PLAIN)])
+        at = at[(row[at] == row[at + length - 1]) & (filled[at + length] - filled[at] <= length // 2)]
+        return at, run_hashes(self.hashes, at, at + length)
 
     def slots(self, at: int, length: int) -> list[str]:
-        """What fills the placeholders among ``length`` words."""
-        words = self.words
-        return [self.bytes[words.start[i]:words.end[i]].decode().strip(EDGES).lower()
-                for i in range(at, at + length) if self.kind[i] != PLAIN]
+        """What fills the placeholders among ``length`` parts."""
+        return [self._filling(i) for i in range(at, at + length) if self.kind[i] != PLAIN]
+
+    def _filling(self, part: int) -> str:
+        words, word = self.facts.words, self.word[part]
+        text = self.facts.bytes[words.start[word]:words.end[word]].decode().strip(EDGES).lower()
+        return MEASURED.fullmatch(text)[1 + self.second[part]] if self.facts.kind[word] == MEASURE else text
 
 
 def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, place, hash, windows, slots) of each run of ``length`` template words, at least half of them plain.
+    """(id, reading, place, hash, windows, slots) of each run of ``length`` template parts, at least half of them plain.
 
-    ``windows`` is how many the text has.  With ``wanted`` (sorted hashes), only those windows are returned.
+    ``windows`` is how many the text has in that reading.  With ``wanted`` (sorted hashes), only those windows are returned.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, tuple] = {}
         for batch in blocks(batches):
-            made = Template(batch.column("text"), known)
-            at, hashes = made.words.windows(length, made.hashes)
-            filled = np.concatenate([[0], np.cumsum(made.kind != PLAIN)])
-            fits = filled[at + length] - filled[at] <= length // 2
-            row = made.words.row()[at]
-            count = np.bincount(row[fits], minlength=batch.num_rows)
-            if wanted is not None:
-                fits &= wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes if len(wanted) else False
-            at, hashes, row = at[fits], hashes[fits], row[fits]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(row)), pa.array(at - made.words.first[row], pa.int64()), pa.array(hashes.view(np.int64)),
-                 pa.array(count[row], pa.int64()), pa.array([made.slots(i, length) for i in at.tolist()], pa.list_(pa.string()))],
-                ["id", "place", "hash", "windows", "slots"])
-
-    schema = T.StructType([texts.schema["id"], *T._parse_datatype_string("place long, hash long, windows long, slots array<string>").fields])
+            facts = Facts(batch.column("text"), known)
+            for reading in (BEGINNINGS, NAMES):
+                made = Template(facts, reading)
+                at, hashes = made.windows(length)
+                row = facts.row[made.word[at]]
+                count = np.bincount(row, minlength=batch.num_rows)
+                if wanted is not None:
+                    fits = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes if len(wanted) else np.zeros(len(at), bool)
+                    at, hashes, row = at[fits], hashes[fits], row[fits]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(row)), pa.array(np.full(len(at), reading), pa.int32()),
+                     pa.array(made.word[at] - facts.words.first[row], pa.int64()), pa.array(hashes.view(np.int64)),
+                     pa.array(count[row], pa.int64()), pa.array([made.slots(i, length) for i in at.tolist()], pa.list_(pa.string()))],
+                    ["id", "reading", "place", "hash", "windows", "slots"])
+
+    schema = T.StructType([texts.schema["id"], *T._parse_datatype_string(
+        "reading int, place long, hash long, windows long, slots array<string>").fields])
     return texts.mapInArrow(work, schema)
 
 
@@ -109,10 +153,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, length: int = LENGT
     if hashes.count() <= MOST_SENT:  # beyond, all windows of the documents go to the join
         wanted = np.sort(hashes.toArrow().column(0).to_numpy().view(np.uint64))
     found = template_windows(documents.select(F.col("doc_id").alias("id"), "text"), length, wanted)
-    items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "hash",
+    items = items.select(F.col("id").alias("item_id"), "reading", F.col("place").alias("item_place"), "hash",
                          F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
-    aligned = found.join(small(items, 200), "hash").groupBy(
-        F.col("id").alias("doc_id"), "item_id", "item_windows", (F.col("place") - F.col("item_place")).alias("start"))
+    aligned = found.join(small(items, 200), ["hash", "reading"]).groupBy(
+        F.col("id").alias("doc_id"), "item_id", "reading", "item_windows", (F.col("place") - F.col("item_place")).alias("start"))
     pairs = aligned.agg(F.count_distinct("item_place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(
         F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("said"))))).alias("pairs"))
     one_to_one = ((F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.said")) == F.size("pairs")))

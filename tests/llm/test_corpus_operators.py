@@ -149,6 +149,25 @@ def test_benchmark_leaks_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (2, 1)]
 
 
+def leaks(spark, item, *rows):
+    """The numbers of the rows that hold the item."""
+    found = decontaminate.contaminated(documents(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return sorted(r.doc_id for r in found.collect())
+
+
+def test_leaks_with_names_that_begin_sentences(spark):
+    item = "Tom has 12 red apples. Tom gives 5 to Ann. How many apples does Tom have left?"
+    twin = "Bob has 31 red apples. Bob gives 8 to Eve. How many apples does Bob have left?"
+    order = "Calculate the price of 3 pens and 4 books when every pen costs 2 euros"
+    assert leaks(spark, item, twin, f"Some words. {twin} More words.", twin.replace("Bob gives", "Eve gives")) == [0, 1]
+    assert leaks(spark, order, "Please c" + order[1:].replace("3", "7")) == [0]
+
+
+def test_leaks_with_units_attached_to_numbers(spark):
+    item = "a shop cuts prices by 20% and then by 35% so a 5kg bag of rice costs 9 euros less than before"
+    assert leaks(spark, item, item.replace("20%", "15%").replace("35%", "40%").replace("5kg", "2lb"), item.replace("5kg", "7 kg")) == [0, 1]
+
+
 def test_learned_labels_hold_on_unseen_texts(spark):
     draw = random.Random(4)
     words = ["ta", "ro", "mi", "ken", "sul", "var", "ontu"]
