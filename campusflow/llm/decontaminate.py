@@ -1,10 +1,11 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
 Texts become templates: numbers, names and the units behind numbers turn into typed
-placeholders, other words lose case and punctuation.  The first word of a sentence may be a name or
+placeholders (one for all words of a name), other words lose case and punctuation.  The first word of a sentence may be a name or
 just begin it, so texts are read both ways.  Windows of the same reading join by hash.
 Along each alignment of an item with a document, what fills the item's placeholders
 must correspond one to one with what fills the document's; otherwise it is another text of the same form.
+Words added or left out shift the alignment, so alignments near each other count together.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,7 @@ from campusflow.llm.words import Words, blocks, mix, run_hashes
 
 LENGTH = 8
 SHARE = 0.5
+NEAR = 32  # words by which the pieces of one item may be shifted against each other
 MOST_SENT = 2_000_000
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*")
 MEASURED = re.compile(rf"({NUMBER.pattern})-?([^\W\d]+|%)")
@@ -47,14 +49,15 @@ BEGINNINGS, NAMES = 0, 1  # what a text's reading takes the uncommon first words
 MARKS = mix(np.arange(5, dtype=np.uint64) + np.uint64(1))
 
 
-def _word(raw: bytes) -> tuple[int, int, bool, bool, bool]:
-    """(hash without case and punctuation, kind but for names, capitalised, common, ends a sentence) of one word."""
+def _word(raw: bytes) -> tuple[int, int, bool, bool, bool, bool]:
+    """(hash without case and punctuation, kind but for names, capitalised, common, ends a sentence, ends in a mark) of one word."""
     text = raw.decode()
     core = text.strip(EDGES) or text
     lower = core.lower()
     measured = MEASURED.fullmatch(lower)
     kind = (NUM if NUMBER.fullmatch(core) else MEASURE if measured and measured[2] in UNITS else UNIT if lower in UNITS else PLAIN)
-    return (xxhash.xxh64_intdigest(lower), kind, core[0].isupper() and not core[1:].isupper(), lower in COMMON, text[-1] in ".!?:")
+    return (xxhash.xxh64_intdigest(lower), kind, core[0].isupper() and not core[1:].isupper(), lower in COMMON,
+            text[-1] in ".!?:", text[-1] in EDGES)
 
 
 class Facts:
@@ -70,12 +73,14 @@ class Facts:
         for a, b in zip(words.start[one].tolist(), words.end[one].tolist()):
             raw = self.bytes[a:b]
             facts.append(known.get(raw) or known.setdefault(raw, _word(raw)))
-        columns = list(zip(*facts)) or [()] * 5
-        self.core, kind, self.capital, self.common, ends = (
-            np.array(c, t)[which] for c, t in zip(columns, (np.uint64, np.int8, bool, bool, bool)))
+        columns = list(zip(*facts)) or [()] * 6
+        self.core, kind, self.capital, self.common, ends, marked = (
+            np.array(c, t)[which] for c, t in zip(columns, (np.uint64, np.int8, bool, bool, bool, bool)))
         self.begins = np.ones(len(words), bool)  # a sentence
         self.begins[1:] = ends[:-1] | (words.data[words.start[1:] - 1] == 10)
         self.begins[words.first[:-1][np.diff(words.first) > 0]] = True
+        self.follows = ~self.begins  # the word before, without a mark between
+        self.follows[1:] &= ~marked[:-1]
         counted = np.zeros(len(words), bool)
         counted[1:] = kind[:-1] == NUM
         self.kind = np.where((kind == UNIT) & ~counted, PLAIN, kind)
@@ -89,7 +94,9 @@ class Template:
         self.facts = facts
         named = ~facts.begins | (~facts.common if reading == NAMES else False)
         kind = np.where((facts.kind == PLAIN) & facts.capital & named, NAME, facts.kind)
-        self.word = np.repeat(np.arange(len(kind)), np.where(kind == MEASURE, 2, 1))
+        parts = np.where(kind == MEASURE, 2, 1)
+        parts[1:][(kind[1:] == NAME) & (kind[:-1] == NAME) & facts.follows[1:]] = 0
+        self.word = np.repeat(np.arange(len(kind)), parts)
         self.second = np.diff(self.word, prepend=-1) == 0  # the unit of a measure
         self.kind = kind[self.word]
         self.kind = np.where(self.kind == MEASURE, np.where(self.second, UNIT, NUM), self.kind)
@@ -109,7 +116,8 @@ class Template:
 
     def _filling(self, part: int) -> str:
         words, word = self.facts.words, self.word[part]
-        text = self.facts.bytes[words.start[word]:words.end[word]].decode().strip(EDGES).lower()
+        after = self.word[part + 1] if part + 1 < len(self.word) else len(words)
+        text = self.facts.bytes[words.start[word]:words.end[max(word, after - 1)]].decode().strip(EDGES).lower()
         return MEASURED.fullmatch(text)[1 + self.second[part]] if self.facts.kind[word] == MEASURE else text
 
 
@@ -141,6 +149,17 @@ def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None =
     return texts.mapInArrow(work, schema)
 
 
+def _agree(pairs: Column) -> Column:
+    """Whether the slots of an item and a document correspond one to one."""
+    return (F.size(F.array_distinct(pairs["asked"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["said"])) == F.size(pairs))
+
+
+def _with_run(held: Column, run: Column) -> Column:
+    """The windows and slots held so far, with those of another alignment if its slots agree."""
+    pairs = F.array_union(held["pairs"], run["pairs"])
+    return F.when(_agree(pairs), F.struct(F.array_union(held["places"], run["places"]).alias("places"), pairs.alias("pairs"))).otherwise(held)
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, length: int = LENGTH, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, share, start): items of which a document holds at least ``share`` of the windows in one piece.
 
@@ -157,11 +176,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, length: int = LENGT
                          F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
     aligned = found.join(small(items, 200), ["hash", "reading"]).groupBy(
         F.col("id").alias("doc_id"), "item_id", "reading", "item_windows", (F.col("place") - F.col("item_place")).alias("start"))
-    pairs = aligned.agg(F.count_distinct("item_place").alias("matched"), F.array_distinct(F.flatten(F.collect_set(
-        F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("said"))))).alias("pairs"))
-    one_to_one = ((F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.said")) == F.size("pairs")))
-    return (pairs.withColumn("share", F.col("matched") / F.col("item_windows")).where(one_to_one & (F.col("share") >= share))
-            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min_by("start", -F.col("share")).alias("start")))
+    runs = aligned.agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(
+        F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("said"))))).alias("pairs")).where(_agree(F.col("pairs")))
+    near = Window.partitionBy("doc_id", "item_id", "reading").orderBy("start").rangeBetween(-NEAR, NEAR)
+    longest_first = F.sort_array(F.collect_list(F.struct((-F.size("places")).alias("size"), "start", "places", "pairs")).over(near))
+    joined = runs.withColumn("near", longest_first).withColumn("all", F.aggregate("near", F.struct("places", "pairs"), _with_run))
+    first = F.struct(-F.col("share"), F.array_min("places"), "start")
+    return (joined.withColumn("share", F.size("all.places") / F.col("item_windows")).where(F.col("share") >= share)
+            .groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min_by("start", first).alias("start")))
 
 
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:

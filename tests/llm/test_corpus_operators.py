@@ -168,6 +168,14 @@ def test_leaks_with_units_attached_to_numbers(spark):
     assert leaks(spark, item, item.replace("20%", "15%").replace("35%", "40%").replace("5kg", "2lb"), item.replace("5kg", "7 kg")) == [0, 1]
 
 
+def test_leaks_with_added_words_and_longer_names(spark):
+    words = [f"w{i}" for i in range(30)]
+    assert leaks(spark, " ".join(words), " ".join([*words[:15], "added", *words[15:]]), " ".join(words[:14] + words[15:]),
+                 " ".join(words[:14])) == [0, 1]
+    item = "every day the baker Tom sells 12 loaves of bread to the cook Ann and then Tom eats 2 rolls while Ann drinks tea"
+    assert leaks(spark, item, item.replace("Tom", "Mary Lou").replace("Ann", "Jo Dyk"), item.replace("Tom", "Mary Lou Smith")) == [0, 1]
+
+
 def test_learned_labels_hold_on_unseen_texts(spark):
     draw = random.Random(4)
     words = ["ta", "ro", "mi", "ken", "sul", "var", "ontu"]
