@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and the units behind numbers turn into typed
 placeholders (one for all words of a name), other words lose case and punctuation.  The first word of a sentence may be a name or
-just begin it, so texts are read both ways.  Windows of the same reading join by hash.
+just begin it, so texts are read both ways, and a third time word for word, which also finds
+short questions and those made up of names and numbers.  Windows of the same reading join by hash.
 Along each alignment of an item with a document, what fills the item's placeholders
 must correspond one to one with what fills the document's; otherwise it is another text of the same form.
 Words added or left out shift the alignment, so alignments near each other count together.
@@ -11,7 +12,7 @@ Words added or left out shift the alignment, so alignments near each other count
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ COMMON = frozenset("""
     quelle quelles quels qui sur une vous à""".split())
 EDGES = ".,;:!?\"'()[]{}<>*-_"
 PLAIN, NUM, UNIT, NAME, MEASURE = range(5)  # a measure is a number with its unit attached
-BEGINNINGS, NAMES = 0, 1  # what a text's reading takes the uncommon first words of sentences for
+BEGINNINGS, NAMES, LITERAL = range(3)  # readings: uncommon first words of sentences just begin them, or are names; no slots at all
 MARKS = mix(np.arange(5, dtype=np.uint64) + np.uint64(1))
 
 
@@ -92,6 +93,10 @@ class Template:
 
     def __init__(self, facts: Facts, reading: int):
         self.facts = facts
+        if reading == LITERAL:
+            self.word, self.hashes = np.arange(len(facts.words)), facts.core
+            self.second, self.kind = np.zeros(len(self.word), bool), np.zeros(len(self.word), np.int8)
+            return
         named = ~facts.begins | (~facts.common if reading == NAMES else False)
         kind = np.where((facts.kind == PLAIN) & facts.capital & named, NAME, facts.kind)
         parts = np.where(kind == MEASURE, 2, 1)
@@ -112,7 +117,7 @@ class Template:
 
     def slots(self, at: int, length: int) -> list[str]:
         """What fills the placeholders among ``length`` parts."""
-        return [self._filling(i) for i in range(at, at + length) if self.kind[i] != PLAIN]
+        return [self._filling(at + i) for i in np.flatnonzero(self.kind[at:at + length]).tolist()]
 
     def _filling(self, part: int) -> str:
         words, word = self.facts.words, self.word[part]
@@ -121,31 +126,37 @@ class Template:
         return MEASURED.fullmatch(text)[1 + self.second[part]] if self.facts.kind[word] == MEASURE else text
 
 
-def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, reading, place, hash, windows, slots) of each run of ``length`` template parts, at least half of them plain.
+def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None = None, short: Sequence[int] | None = None) -> DataFrame:
+    """(id, reading, length, place, hash, windows, slots) of each run of ``length`` template parts, at least half of them plain.
 
     ``windows`` is how many the text has in that reading.  With ``wanted`` (sorted hashes), only those windows are returned.
+    The literal reading also has windows of the ``short`` lengths; by default, one of its own length for each shorter text.
     """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, tuple] = {}
+        readings = [(BEGINNINGS, length), (NAMES, length), *((LITERAL, n) for n in (range(1, length) if short is None else short)), (LITERAL, length)]
         for batch in blocks(batches):
             facts = Facts(batch.column("text"), known)
-            for reading in (BEGINNINGS, NAMES):
+            sizes = np.diff(facts.words.first)
+            for reading, size in readings:
                 made = Template(facts, reading)
-                at, hashes = made.windows(length)
+                at, hashes = made.windows(size)
                 row = facts.row[made.word[at]]
+                if short is None and size < length:
+                    whole = sizes[row] == size
+                    at, hashes, row = at[whole], hashes[whole], row[whole]
                 count = np.bincount(row, minlength=batch.num_rows)
                 if wanted is not None:
                     fits = wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes if len(wanted) else np.zeros(len(at), bool)
                     at, hashes, row = at[fits], hashes[fits], row[fits]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(row)), pa.array(np.full(len(at), reading), pa.int32()),
+                    [batch.column("id").take(pa.array(row)), pa.array(np.full(len(at), reading), pa.int32()), pa.array(np.full(len(at), size), pa.int32()),
                      pa.array(made.word[at] - facts.words.first[row], pa.int64()), pa.array(hashes.view(np.int64)),
-                     pa.array(count[row], pa.int64()), pa.array([made.slots(i, length) for i in at.tolist()], pa.list_(pa.string()))],
-                    ["id", "reading", "place", "hash", "windows", "slots"])
+                     pa.array(count[row], pa.int64()), pa.array([made.slots(i, size) for i in at.tolist()], pa.list_(pa.string()))],
+                    ["id", "reading", "length", "place", "hash", "windows", "slots"])
 
     schema = T.StructType([texts.schema["id"], *T._parse_datatype_string(
-        "reading int, place long, hash long, windows long, slots array<string>").fields])
+        "reading int, length int, place long, hash long, windows long, slots array<string>").fields])
     return texts.mapInArrow(work, schema)
 
 
@@ -163,18 +174,19 @@ def _with_run(held: Column, run: Column) -> Column:
 def contaminated(documents: DataFrame, benchmark: DataFrame, length: int = LENGTH, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, share, start): items of which a document holds at least ``share`` of the windows in one piece.
 
-    ``start`` is the word where the item would begin.  Items shorter than a window can't be told from chance and
-    aren't searched for.  Null texts hold nothing, repeated rows count once, and empty tables give no rows.
+    ``start`` is the word where the item would begin.  Items shorter than a window are found where all their words
+    stand in a row, whatever the case and punctuation; a single word is an item too.  Null texts hold nothing, repeated rows count once, and empty tables give no rows.
     """
     items = stored(template_windows(benchmark.select(F.col("item_id").alias("id"), "text"), length))
     hashes = items.select("hash").distinct()
     wanted = None
     if hashes.count() <= MOST_SENT:  # beyond, all windows of the documents go to the join
         wanted = np.sort(hashes.toArrow().column(0).to_numpy().view(np.uint64))
-    found = template_windows(documents.select(F.col("doc_id").alias("id"), "text"), length, wanted)
-    items = items.select(F.col("id").alias("item_id"), "reading", F.col("place").alias("item_place"), "hash",
+    short = [r.length for r in items.where(F.col("length") < length).select("length").distinct().collect()]
+    found = template_windows(documents.select(F.col("doc_id").alias("id"), "text"), length, wanted, short)
+    items = items.select(F.col("id").alias("item_id"), "reading", "length", F.col("place").alias("item_place"), "hash",
                          F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
-    aligned = found.join(small(items, 200), ["hash", "reading"]).groupBy(
+    aligned = found.join(small(items, 200), ["hash", "reading", "length"]).groupBy(
         F.col("id").alias("doc_id"), "item_id", "reading", "item_windows", (F.col("place") - F.col("item_place")).alias("start"))
     runs = aligned.agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(
         F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("said"))))).alias("pairs")).where(_agree(F.col("pairs")))

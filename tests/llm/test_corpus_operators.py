@@ -176,6 +176,12 @@ def test_leaks_with_added_words_and_longer_names(spark):
     assert leaks(spark, item, item.replace("Tom", "Mary Lou").replace("Ann", "Jo Dyk"), item.replace("Tom", "Mary Lou Smith")) == [0, 1]
 
 
+def test_leaks_of_short_items_and_titles(spark):
+    ask, title = "What is the capital of France?", "What Is The Capital City Of The Old French Republic Today"
+    assert leaks(spark, ask, f"so: {ask} Paris", "what is the capital of france", "What is the capital of Spain?", "the capital of France") == [0, 1]
+    assert leaks(spark, title, f"so: {title} ok", title.lower(), "What Is The Capital City") == [0, 1]
+
+
 def test_learned_labels_hold_on_unseen_texts(spark):
     draw = random.Random(4)
     words = ["ta", "ro", "mi", "ken", "sul", "var", "ontu"]
