@@ -4,8 +4,8 @@ Texts become templates: numbers, names and the units behind numbers turn into ty
 placeholders (one for all words of a name), other words lose case and punctuation.  The first word of a sentence may be a name or
 just begin it, so texts are read both ways, and a third time word for word, which also finds
 short questions and those made up of names and numbers.  Windows of the same reading join by hash.
-Along each alignment of an item with a document, what fills the item's placeholders
-must correspond one to one with what fills the document's; otherwise it is another text of the same form.
+Along each alignment of an item with a document, placeholders filled alike in the item must be
+filled alike in the document; otherwise it is another text of the same form.  Different values may become equal.
 Words added or left out shift the alignment, so alignments near each other count together.
 """
 
@@ -161,8 +161,8 @@ def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None =
 
 
 def _agree(pairs: Column) -> Column:
-    """Whether the slots of an item and a document correspond one to one."""
-    return (F.size(F.array_distinct(pairs["asked"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["said"])) == F.size(pairs))
+    """Whether each value of an item's slots has one value in the document."""
+    return F.size(F.array_distinct(pairs["asked"])) == F.size(pairs)
 
 
 def _with_run(held: Column, run: Column) -> Column:

@@ -182,6 +182,12 @@ def test_leaks_of_short_items_and_titles(spark):
     assert leaks(spark, title, f"so: {title} ok", title.lower(), "What Is The Capital City") == [0, 1]
 
 
+def test_leaks_whose_numbers_become_equal(spark):
+    item = "Jim has 5 apples and 3 pears in a basket and eats one of the 5 apples on the way home"
+    equal = item.replace("5", "4").replace("3", "4")
+    assert leaks(spark, item, equal, equal.replace("the 4", "the 6")) == [0]
+
+
 def test_learned_labels_hold_on_unseen_texts(spark):
     draw = random.Random(4)
     words = ["ta", "ro", "mi", "ken", "sul", "var", "ontu"]
