@@ -108,6 +108,14 @@ def test_mix_meets_targets(spark):
     assert again == taken
 
 
+def test_mixed_texts_keep_rows_without_or_with_repeated_ids(spark):
+    rows = [(i if i % 3 else None, f"a{i} b{i} c{i}") for i in range(30)] + [(None, "x y"), (None, "x y"), (1, "other text")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    # twice the words of the one source: every word comes twice
+    got = Counter(w for r in mixing.mixed_texts(docs, share=2.0, block=1).collect() for w in r.text.split())
+    assert got == Counter(w for _, t in rows for w in t.split() * 2)
+
+
 def test_token_counts_equal_the_tokenizer():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:
