@@ -54,12 +54,14 @@ class Transducer:
         self.scores = scores
         self.grows = {piece[:i] for piece in scores for i in range(len(piece))}
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.words: dict[str, int] = {}
+        self.older: dict[str, int] = {}
         self.clear()
 
     def clear(self) -> None:
-        """Forget states and words; they are made again when needed."""
+        """Forget the states, but no words; states are made again when needed."""
         start = (("", "", 0),)
-        self.states, self.numbers, self.moves, self.words = [start], {start: 0}, [{}], {}
+        self.states, self.numbers, self.moves = [start], {start: 0}, [{}]
 
     def stay(self, left: str, right: str) -> bool:
         """Whether two tokens side by side are tokenized as just these."""
@@ -71,10 +73,7 @@ class Transducer:
         return known
 
     def move(self, state: int, char: str) -> tuple[int, int]:
-        """The next state, and by how much the number of tokens changes."""
-        known = self.moves[state].get(char)
-        if known:
-            return known
+        """A transition not made so far: the next state, and by how much the number of tokens changes."""
         growing = [(began + char, last, count) for began, last, count in self.states[state]]
         for token, last, count in growing:  # longest first; just one fits
             if (token in self.scores or len(token) == 1) and self.stay(last, token):
@@ -90,18 +89,23 @@ class Transducer:
 
     def run(self, state: int, text: str) -> tuple[int, int]:
         """The state after ``text`` and the tokens it adds."""
-        total = 0
+        total, moves = 0, self.moves
         for char in text:
-            state, change = self.move(state, char)
+            state, change = moves[state].get(char) or self.move(state, char)
             total += change
         return state, total
 
     def word(self, text: str) -> int:
-        """The tokens of a whole word: the transitions of frequent words are kept as one."""
+        """The tokens of a whole word: the transitions of frequent words are kept as one.
+
+        When as many words are held as may be, those not seen since the last time are dropped.
+        """
         known = self.words.get(text)
         if known is None:
-            known = self.run(0, text)[1]
+            known = self.older.get(text) or self.run(0, text)[1]
             if len(text) <= 64:
+                if len(self.words) >= MOST_KEPT:
+                    self.words, self.older = {}, self.words
                 self.words[text] = known
         return known
 
@@ -137,7 +141,7 @@ def count_tokens(transducer: Transducer, text: str, chunk: int = CHUNK) -> int:
     """The tokens of a whole text, chunk by chunk."""
     if not text:
         return 0
-    if len(transducer.states) > MOST_KEPT or len(transducer.words) > MOST_KEPT:
+    if len(transducer.states) > MOST_KEPT:
         transducer.clear()
     text = MARK + text.replace(" ", MARK)
     # a mark behind another mark starts no word, nor does a chunk's first character unless it is the text's
