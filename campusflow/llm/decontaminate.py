@@ -28,6 +28,7 @@ LENGTH = 8
 SHARE = 0.5
 NEAR = 32  # words by which the pieces of one item may be shifted against each other
 MOST_SENT = 2_000_000
+BLOCK_BYTES = 1 << 20
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*")
 MEASURED = re.compile(rf"({NUMBER.pattern})-?([^\W\d]+|%)")
 UNITS = frozenset("mm cm m km in ft mi g kg mg lb oz t ml cl l s min h hour hours day days week weeks month months year years "
@@ -68,7 +69,7 @@ class Facts:
         self.words = words = Words(texts)
         self.bytes = words.data.tobytes()
         _, one, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(known) > 200_000:
+        if len(known) > 100_000:
             known.clear()
         facts = []
         for a, b in zip(words.start[one].tolist(), words.end[one].tolist()):
@@ -135,7 +136,7 @@ def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None =
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, tuple] = {}
         readings = [(BEGINNINGS, length), (NAMES, length), *((LITERAL, n) for n in (range(1, length) if short is None else short)), (LITERAL, length)]
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=BLOCK_BYTES):
             facts = Facts(batch.column("text"), known)
             sizes = np.diff(facts.words.first)
             for reading, size in readings:
@@ -154,6 +155,7 @@ def template_windows(texts: DataFrame, length: int, wanted: np.ndarray | None =
                      pa.array(made.word[at] - facts.words.first[row], pa.int64()), pa.array(hashes.view(np.int64)),
                      pa.array(count[row], pa.int64()), pa.array([made.slots(i, size) for i in at.tolist()], pa.list_(pa.string()))],
                     ["id", "reading", "length", "place", "hash", "windows", "slots"])
+                del made, at, hashes, row  # one reading at a time
 
     schema = T.StructType([texts.schema["id"], *T._parse_datatype_string(
         "reading int, length int, place long, hash long, windows long, slots array<string>").fields])

@@ -24,6 +24,7 @@ ROUNDS = 6
 SLOTS_PER_SHARD = 8192
 ROWS_PER_GROUP = 500
 SLOTS_PER_ROW = 4096
+SLOTS_PER_TASK = 1 << 18
 
 
 def permuted(index: Column, n: Column, key: Column) -> Column:
@@ -86,10 +87,11 @@ def mixed(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     placed = stored(known.withColumn("ahead", F.sum("size").over(inside) - F.col("size")).join(totals, ["number", "group"])
                     .withColumn("offset", F.col("base") + F.col("ahead")).drop("group", "base", "ahead"))
 
-    shards = F.lit(max(1, (sources.agg(F.sum("slots")).first()[0] or 0) // SLOTS_PER_SHARD))
+    slots = sources.agg(F.sum("slots")).first()[0] or 0
+    shards, parts = F.lit(max(1, slots // SLOTS_PER_SHARD)), max(1, slots // SLOTS_PER_TASK)
     rows = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SLOTS_PER_ROW)))
     spread = (sources.where("slots > 0").select("number", "blocks", "slots", rows.alias("row"))
-              .repartition(F.col("number"), F.col("row")))
+              .repartition(parts, F.col("number"), F.col("row")))  # with a number, or Spark merges these few rows before they become many
     first = F.col("row") * SLOTS_PER_ROW
     slots = spread.select("number", "blocks", F.explode(
         F.sequence(first, F.least(first + SLOTS_PER_ROW, F.col("slots")) - 1)).alias("index"))

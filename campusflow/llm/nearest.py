@@ -19,7 +19,6 @@ from campusflow.llm.storage import stored
 PIVOTS = 256
 PLACES = 32
 RERANKED = 0.5
-LEAST_RERANKED = 1024
 BLOCK = 8192
 QUERY_BLOCK = 2048
 
@@ -54,7 +53,7 @@ class Index:
         for place, pivot in enumerate(order):
             files = slice(self.first[pivot], self.first[pivot + 1])
             saved[self.row[files]] += 2 * (self.places - np.maximum(self.place[files], place)).astype(np.int32)
-        take = min(len(saved), max(LEAST_RERANKED, int(np.ceil(share * len(saved)))))
+        take = min(len(saved), max(count, int(np.ceil(share * len(saved)))))
         least = np.partition(saved, len(saved) - take)[len(saved) - take]
         near = np.flatnonzero((saved >= least) & (self.ids != own))
         # summed row by row, so that equal vectors have equal scores wherever they stand
@@ -67,10 +66,10 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 5, share: float =
     """(query_id, rank, vec_id, score): for each row that meets ``queries``, its ``count`` nearest others by cosine.
 
     ``vectors`` has vec_id and embedding.  Vectors that are null, zero, not finite or of another length than most
-    take no part.  Every vector is indexed; ``share`` of each block is ranked by cosine, ties included.
+    take no part, nor do rows without a vec_id.  Every vector is indexed; ``share`` of each block is ranked by cosine, ties included.
     Pivots are a fixed sample of at most 256 vectors.  Repeated ids are not neighbours of each other.
     """
-    rows = stored(vectors.where(usable(F.col("embedding"))).select(
+    rows = stored(vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), F.transform("embedding", lambda x: x.cast("double")).alias("embedding"), queries.alias("asks")))
     sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     total = sizes["count"] if sizes else 0

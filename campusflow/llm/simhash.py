@@ -27,6 +27,7 @@ from campusflow.llm.storage import stored
 from campusflow.llm.words import Words, blocks
 
 SEED = 42
+PROBED_PER_TASK = 20_000
 
 
 def fingerprint(words: list[bytes], shingle: int) -> int:
@@ -78,7 +79,9 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     fp = F.col("fingerprint")
     index = distinct.select(fp.alias("a"), F.posexplode(F.array(*(key(fp, i) for i in range(parts)))).alias("start", "key"))
     index = index.withColumn("hub", F.min("a").over(Window.partitionBy("start", "key")))
-    probe = distinct.select(fp.alias("b"), F.explode(F.array(*(
+    # a row becomes up to 70: with a number of partitions, Spark does not merge them before that
+    tasks = max(1, distinct.count() // PROBED_PER_TASK)
+    probe = distinct.repartition(tasks, "fingerprint").select(fp.alias("b"), F.explode(F.array(*(
         F.struct(F.lit(i).alias("start"), key(fp.bitwiseXOR(F.lit(flip)), i).alias("key"))
         for i in range(parts) for flip in flips[i]))).alias("to")).select("b", "to.*")
     a, b, hub = F.col("a"), F.col("b"), F.col("hub")

@@ -18,18 +18,19 @@ from campusflow.llm.words import LOWER, Words, run_hashes
 
 PLACES = 1 << 20
 MOST_LABELLED = 12_000
-KEPT_FEATURES = 6000
+MOST_FEATURES = 6000
 #: Categories in the order of the chain, as conditions on the label columns.
 CATEGORIES = {"spam": "quality = 0", "toxic": "toxic = 1"}
 THRESHOLD = 0.5
 
 
 def word_parts(words: Words) -> list[np.ndarray]:
-    """How the words of each text begin (4 to 6 bytes, A-Z in lower case) and end (2 bytes), hashed."""
+    """The words of each text, how they begin (4 to 6 bytes) and how they end (2 bytes), A-Z in lower case and hashed."""
     data, start, end = LOWER[words.data], words.start, words.end
     parts = [run_hashes(data, start, np.minimum(end, start + k)) + np.uint64(k) for k in (4, 5, 6)]
     parts.append(run_hashes(data, np.maximum(start, end - 2), end))
-    places = (np.stack(parts, axis=1) >> np.uint64(11)) % np.uint64(PLACES) if len(words) else np.zeros((0, 4))
+    parts.append(run_hashes(data, start, end) + np.uint64(7))
+    places = (np.stack(parts, axis=1) >> np.uint64(11)) % np.uint64(PLACES) if len(words) else np.zeros((0, 5))
     return [np.unique(places[a:b]).astype(np.int32) for a, b in zip(words.first[:-1], words.first[1:])]
 
 
@@ -49,15 +50,16 @@ def _sums(weight: np.ndarray, rows: Rows) -> np.ndarray:
     return np.bincount(rows.owner(), weights=weight[rows.index], minlength=len(rows))
 
 
-def fit(rows: Rows, before: np.ndarray, truth: np.ndarray, use: np.ndarray, steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> Link:
-    """Logistic regression over the features that tell the classes apart most, by Adam on all used rows."""
+def fit(rows: Rows, before: np.ndarray, truth: np.ndarray, use: np.ndarray, features: int = MOST_FEATURES,
+        steps: int = 150, rate: float = 0.1, decay: float = 1e-4) -> Link:
+    """Logistic regression over the ``features`` that tell the classes apart most, by Adam on all used rows."""
     owner = rows.owner()
     held = use[owner]
     yes = np.bincount(rows.index[held & (truth[owner] == 1)], minlength=PLACES)
     no = np.bincount(rows.index[held & (truth[owner] == 0)], minlength=PLACES)
     n1, n0 = max(1, (truth[use] == 1).sum()), max(1, (truth[use] == 0).sum())
     tells = np.abs(yes / n1 - no / n0) / np.sqrt((yes + no + 3) / (n1 + n0))
-    chosen = np.argsort(-tells, kind="stable")[:KEPT_FEATURES]
+    chosen = np.argsort(-tells, kind="stable")[:features]
     column = np.full(PLACES, -1)
     column[chosen] = np.arange(len(chosen))
     some = held & (column[rows.index] >= 0)
@@ -77,33 +79,34 @@ def fit(rows: Rows, before: np.ndarray, truth: np.ndarray, use: np.ndarray, step
     return Link(weight, theta[len(chosen):-1], float(theta[-1]))
 
 
-def fit_chain(rows: Rows, truths: list[np.ndarray], folds: int = 3) -> list[Link]:
+def fit_chain(rows: Rows, truths: list[np.ndarray], features: int = MOST_FEATURES, folds: int = 3) -> list[Link]:
     chain, before, everyone = [], np.zeros((len(rows), 0)), np.ones(len(rows), bool)
     for truth in truths:
         if len(truth) == 0:
             chain.append(Link(np.zeros(PLACES, np.float32), np.zeros(len(chain)), -30.0))
             continue
-        chain.append(fit(rows, before, truth, everyone))
+        chain.append(fit(rows, before, truth, everyone, features))
         unseen = np.zeros(len(rows))
         if len(chain) < len(truths):
             for fold in range(folds):
                 out = np.arange(len(rows)) % folds == fold
-                part = fit(rows, before, truth, ~out) if (~out).any() else chain[-1]
+                part = fit(rows, before, truth, ~out, features) if (~out).any() else chain[-1]
                 unseen[out] = part.probability(_sums(part.weight, rows), before)[out]
         before = np.column_stack([before, unseen])
     return chain
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES, most: int = MOST_LABELLED) -> DataFrame:
+def toxicity(documents: DataFrame, labels: DataFrame, categories: dict[str, str] = CATEGORIES, most: int = MOST_LABELLED,
+             features: int = MOST_FEATURES) -> DataFrame:
     """doc_id and the probability of each category for every whole text, repeated rows too.
 
     ``categories`` gives each category's name and its condition on ``labels``; at most ``most`` labelled
-    documents are learned from.  Without any, all probabilities are near zero.  Null texts count as empty.
+    documents are learned from, and each model weighs the ``features`` words and parts of words that tell most.  Without any labels, all probabilities are near zero.  Null texts count as empty.
     """
     names = list(categories)
     known = labels.select("doc_id", *(F.expr(rule).cast("int").alias(name) for name, rule in categories.items()))
     rows, truth = sample(documents, known, word_parts, most)
-    chain = documents.sparkSession.sparkContext.broadcast(fit_chain(rows, [truth[n] for n in names]))
+    chain = documents.sparkSession.sparkContext.broadcast(fit_chain(rows, [truth[n] for n in names], features))
 
     def score(found: list[np.ndarray]) -> dict[str, np.ndarray]:
         texts, before = Rows(found), np.zeros((len(found), 0))
