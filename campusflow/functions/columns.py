@@ -111,6 +111,11 @@ def exact_ratio(num: Column | str, den: Column | str, scale: int = 2,
 
 def exact_mean(total: Column | str, count: Column | str, scale: int = 1,
                dtype: str = "decimal(10,1)") -> Column:
-    """total / count rounded half up, once: the quotient keeps twelve places, more than any count below 10^10 needs."""
-    t = _c(total).cast("decimal(20,1)")
-    return F.round(F.try_divide(t, _c(count).cast("decimal(10,0)")), scale).cast(dtype)
+    """total / count rounded half away from zero, for groups of any size; ``total`` has at most ``scale`` decimal places.
+
+    Whole numbers are divided, so there is no quotient to round twice.
+    """
+    t = (_c(total) * F.lit(10 ** scale)).cast("decimal(38,0)")
+    n = _c(count).cast("decimal(38,0)")
+    size = F.call_function("div", F.abs(t) * 2 + n, F.when(n > 0, n) * 2)
+    return (F.signum(t).cast("int") * size.cast("decimal(27,0)") / F.lit(10 ** scale)).cast(dtype)

@@ -8,7 +8,9 @@ stay text.
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from campusflow.session import dataset_scope
 from campusflow.sources import raw as R
-from campusflow.sources.sinks import held_partitions, overwrite_partitions, read_stored
+from campusflow.sources.sinks import DAY_PARTITIONS, overwrite_partitions, read_stored, read_text, replace_days, write_text
 
 DAY_PATTERN = re.compile(r"^\d{8}$")
 
@@ -41,6 +43,12 @@ def days_of(df: DataFrame) -> list[str]:
     return [check_day(r[0]) for r in df.select("dt").distinct().orderBy("dt").collect()]
 
 
+def day_contents(log: DataFrame) -> dict[str, str]:
+    """For each day of a log, the number of its rows and a sum of their hashes: it shows when rows come, go or change."""
+    rows = log.groupBy("dt").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")).alias("sum"))
+    return {r.dt: f"{r.n}:{r.sum}" for r in rows.collect() if r.dt is not None}
+
+
 def fingerprint(df: DataFrame) -> str:
     """The number of rows and a sum of their hashes: it changes when rows come, go or change."""
     n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
@@ -70,20 +78,38 @@ class Job:
     def path(self, *parts: str) -> str:
         return "/".join([self.scope, *parts])
 
-    def store(self, df: DataFrame, name: str, partition_cols=("dt", "dn")) -> DataFrame:
-        """Overwrite the partitions ``df`` holds in table ``name``; return the stored table."""
+    def store(self, df: DataFrame, name: str, partition_cols=DAY_PARTITIONS, days: Iterable[str] | None = None,
+              compression: str = "zstd", gather: bool = True) -> DataFrame:
+        """Replace what table ``name`` holds of the days (or other partitions) of ``df``; return the stored table.
+
+        ``days`` says which days ``df`` is about, so that a day without rows is emptied.
+        """
         path = self.path(name)
-        overwrite_partitions(df, path, partition_cols)
+        if tuple(partition_cols) == DAY_PARTITIONS:
+            replace_days(df, path, days, compression, gather)
+        else:
+            overwrite_partitions(df, path, partition_cols, compression, gather)
         return read_stored(self.spark, path, df.schema)
 
-    def store_day(self, df: DataFrame, name: str, day: str) -> DataFrame:
-        """Overwrite ``day`` in table ``name`` and add what the table lacks of other days; return the stored table.
+    def changed_days(self, log: DataFrame, name: str) -> list[str]:
+        """The days whose rows in ``log`` differ from what ``loaded`` last noted for table ``name``."""
+        now, then = day_contents(log), json.loads(read_text(self.spark, self.path("days", name)) or "{}")
+        return sorted(d for d in now.keys() | then.keys() if now.get(d) != then.get(d))
+
+    def loaded(self, log: DataFrame, name: str) -> None:
+        """Note which rows of ``log`` table ``name`` was loaded from."""
+        write_text(self.spark, self.path("days", name), json.dumps(day_contents(log), sort_keys=True))
+
+    def store_day(self, df: DataFrame, name: str, day: str, log: DataFrame | None = None) -> DataFrame:
+        """Write ``day`` of ``df`` and all days whose rows in its source ``log`` are new or have changed; return the stored table.
 
-        Days and tenants that the table holds already stay as they are.
+        The log's state is noted last, so a stopped load is repeated.
         """
-        held = held_partitions(self.spark, self.path(name))
-        new = ~F.concat_ws("/", "dt", "dn").isin(held) if held else F.lit(True)
-        return self.store(df.where((F.col("dt") == day) | new), name)
+        log = df if log is None else log
+        days = sorted({day, *self.changed_days(log, name)})
+        stored = self.store(df.where(F.col("dt").isin(days)), name, days=days)
+        self.loaded(log, name)
+        return stored
 
     def stored(self, name: str, schema) -> DataFrame:
         return read_stored(self.spark, self.path(name), schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.jobs.common import Job, check_day, days_of, latest_day
+from campusflow.jobs.common import Job, check_day, day_contents, days_of, fingerprint, latest_day
 from campusflow.plans import clean
 from campusflow.plans import member as M
 from campusflow.plans import payment_history as H
@@ -99,22 +99,22 @@ def _report_day(job: Job, day: str | None = None) -> str:
 def member_profile(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
     day = _report_day(job, day)
-    stored = job.store(_profile(job, day), "wide/member")
+    stored = job.store(_profile(job, day), "wide/member", days=[day])
     return stored.where(F.col("dt") == day)
 
 
 def member_profile_zero_filled(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
     day = _report_day(job, day)
-    stored = job.store(_profile(job, day, zero_filled=True), "wide/member_zero_filled")
+    stored = job.store(_profile(job, day, zero_filled=True), "wide/member_zero_filled", days=[day])
     return stored.where(F.col("dt") == day)
 
 
 def _count_report(spark: SparkSession, data_dir: str, name: str, day: str | None) -> DataFrame:
     job = Job(spark, data_dir)
     day = _report_day(job, day)
-    report = M.count_by(_profile(job, day), M.REPORT_COLUMNS[name], day)
-    return job.store(report, f"report/{name}").where(F.col("dt") == day)
+    report = M.count_by(_profile(job, day), M.REPORT_COLUMNS[name])
+    return job.store(report, f"report/{name}", days=[day]).where(F.col("dt") == day)
 
 
 def register_count_by_url(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
@@ -144,8 +144,8 @@ def register_count_by_vip_level(spark: SparkSession, data_dir: str, day: str | N
 def top3_payers_per_level(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     job = Job(spark, data_dir)
     day = _report_day(job, day)
-    report = M.top3_payers(_profile(job, day), day)
-    return job.store(report, "report/top3_payers_per_level").where(F.col("dt") == day)
+    report = M.top3_payers(_profile(job, day))
+    return job.store(report, "report/top3_payers_per_level", days=[day]).where(F.col("dt") == day)
 
 
 def daily_registrations_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def history_table(job: Job, name: str = "history/member_payments") -> VersionedT
 
 
 def load_history_days(job: Job, table: VersionedTable, days: list[str], resume: bool = False) -> DataFrame:
-    """Load ``days`` in order, committing each; a recorded day is loaded again if its payment rows have changed.
+    """Load ``days`` in order, committing each; a recorded day is loaded again if its payment rows or the VIP levels have changed.
 
     With ``resume`` recorded days are skipped without a look.
 
@@ -177,8 +177,10 @@ def load_history_days(job: Job, table: VersionedTable, days: list[str], resume:
     day and never shows a half-loaded day.
     """
     payments, vip = _history_inputs(job)
-    now = _day_contents(job.raw.member_pay_log)
-    for day in days:
+    levels = fingerprint(vip.select("vip_id", "vip_level", "dn").distinct())
+    now = {day: f"{rows} {levels}" for day, rows in day_contents(job.raw.member_pay_log).items()}
+    gone = set() if resume else {d for d in table.state().get("days", []) if d not in now}
+    for day in sorted({*days, *gone}):
         state = table.state()
         done, contents = set(state.get("days", [])), state.get("contents", {})
         if day in done and (resume or contents.get(day) == now.get(day)):
@@ -188,12 +190,6 @@ def load_history_days(job: Job, table: VersionedTable, days: list[str], resume:
     return table.read()
 
 
-def _day_contents(log: DataFrame) -> dict[str, str]:
-    """For each day of a log, the number of its rows and a sum of their hashes: it shows when late rows arrive."""
-    rows = log.groupBy("dt").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*log.columns).cast("decimal(20,0)")).alias("sum"))
-    return {r.dt: f"{r.n}:{r.sum}" for r in rows.collect()}
-
-
 def member_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     table = history_table(job)
@@ -239,19 +235,19 @@ def member_daily_run(spark: SparkSession, data_dir: str, day: str | None = None)
     day = _report_day(job, day)
     c = _clean_inputs(job)
     stored = {
-        "members": job.store_day(c["members"], "clean/member", day),
-        "registrations": job.store_day(c["registrations"], "clean/member_regtype", day),
-        "payments": job.store_day(c["payments"], "clean/member_pay", day),
+        "members": job.store_day(c["members"], "clean/member", day, job.raw.member_log),
+        "registrations": job.store_day(c["registrations"], "clean/member_regtype", day, job.raw.member_reg_log),
+        "payments": job.store_day(c["payments"], "clean/member_pay", day, job.raw.member_pay_log),
         "ads": job.store(c["ads"], "clean/base_ad", ("dn",)),
         "websites": job.store(c["websites"], "clean/base_website", ("dn",)),
         "vip_levels": job.store(c["vip_levels"], "clean/vip_level", ("dn",)),
     }
     args = (stored["members"], stored["registrations"], stored["payments"], stored["ads"],
             stored["websites"], stored["vip_levels"], day)
-    profile = job.store(M.member_profile(*args), "wide/member").where(F.col("dt") == day)
-    job.store(M.member_profile(*args, zero_filled=True), "wide/member_zero_filled")
+    profile = job.store(M.member_profile(*args), "wide/member", days=[day]).where(F.col("dt") == day)
+    job.store(M.member_profile(*args, zero_filled=True), "wide/member_zero_filled", days=[day])
     load_history_days(job, history_table(job), [d for d in days_of(job.raw.member_pay_log) if d <= day])
     for name, column in M.REPORT_COLUMNS.items():
-        job.store(M.count_by(profile, column, day), f"report/{name}")
-    top3 = job.store(M.top3_payers(profile, day), "report/top3_payers_per_level")
+        job.store(M.count_by(profile, column), f"report/{name}", days=[day])
+    top3 = job.store(M.top3_payers(profile), "report/top3_payers_per_level", days=[day])
     return top3.where(F.col("dt") == day)

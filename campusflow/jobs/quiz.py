@@ -19,8 +19,7 @@ from campusflow.plans import estimates as E
 from campusflow.plans import learning as L
 from campusflow.plans import quiz as Q
 from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
-from campusflow.sources.sinks import (held_partitions, overwrite_partitions, read_stored, read_text, replace_table,
-                                      write_text)
+from campusflow.sources.sinks import overwrite_partitions, partition_files, read_stored, read_text, replace_table, write_text
 
 COMPACT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -42,21 +41,24 @@ def _day_dims(job: Job, day: str) -> Q.DayDimensions:
     """The day's five wide tables as stored; they are built again when the lookup lines have changed.
 
     The mark beside them names the lines' state and the tables' columns.  It
-    is written last, so a stopped build is repeated.  A day's tables are
-    small, so the tenants share files.
+    is written last, so a stopped build is repeated.
     """
     mark, state = job.path("wide", f"_dimensions_{day}"), fingerprint(job.raw.lookup_lines)
     built = json.loads(read_text(job.spark, mark) or "{}")
     if built.get("state") != state:
         wide = Q.day_dimensions(_dims(job), day)
         for name in Q.WIDE_TABLES:
-            job.store(getattr(wide, name), f"wide/quiz_{name}_wide", ("dt",))
+            job.store(getattr(wide, name), f"wide/quiz_{name}_wide", days=[day])
         built = {"state": state, "schemas": {n: getattr(wide, n).schema.jsonValue() for n in Q.WIDE_TABLES}}
         write_text(job.spark, mark, json.dumps(built))
 
     def read(name: str) -> DataFrame:
         schema = StructType.fromJson(built["schemas"][name])
-        return job.stored(f"wide/quiz_{name}_wide", schema).where(F.col("dt") == day).select(schema.names)
+        rows = job.stored(f"wide/quiz_{name}_wide", schema).where(F.col("dt") == day)
+        # Joined as partition columns, dt and dn would make Spark read the answers once more for every join,
+        # to choose partitions; with an id in the expression they are plain columns to it.
+        plain = {c: F.coalesce(c, F.col(Q.JOIN_KEYS[name]).cast("string")) for c in ("dt", "dn")}
+        return rows.select(*(plain[c].alias(c) if c in plain else c for c in schema.names))
     return Q.DayDimensions(day, **{name: read(name) for name in Q.WIDE_TABLES})
 
 
@@ -137,7 +139,7 @@ def user_paper_detail(spark: SparkSession, data_dir: str, day: str | None = None
     job = Job(spark, data_dir)
     day = _day(job, day)
     detail = Q.user_paper_detail(_answers(job), _day_dims(job, day))
-    return job.store(detail, "wide/user_paper_detail").where(F.col("dt") == day)
+    return job.store(detail, "wide/user_paper_detail", days=[day], gather=False).where(F.col("dt") == day)
 
 
 REPORTS = {
@@ -151,10 +153,10 @@ REPORTS = {
 
 def _store_report(job: Job, name: str, answers: DataFrame, d: Q.DayDimensions) -> DataFrame:
     if name in REPORTS:
-        df = REPORTS[name](Q.weighted_answers(answers, d), d.day)
+        df = REPORTS[name](Q.weighted_answers(answers, d))
     else:
         df = Q.paper_ranked_users(answers, d, best=name == "paper_top3_users")
-    return job.store(df, f"report/{name}").where(F.col("dt") == d.day)
+    return job.store(df, f"report/{name}", days=[d.day]).where(F.col("dt") == d.day)
 
 
 def _report(spark: SparkSession, data_dir: str, name: str, day: str | None) -> DataFrame:
@@ -246,8 +248,8 @@ def compact_day_files(spark: SparkSession, data_dir: str, day: str | None = None
     day = _day(job, day)
     name, answers = "clean/qz_member_paper_question", _answers(job)
     path, staging = job.path(name), job.path("compact", f"dt={day}")
-    if not any(part.startswith(f"{day}/") for part in held_partitions(spark, path)):
-        job.store_day(answers, name, day)
+    if not any(held == day for held, _ in partition_files(spark, path)):
+        job.store_day(answers, name, day, job.raw.quiz_answer_log)
     files = max(1, -(-_partition_bytes(spark, f"{path}/dt={day}") // target_bytes))
     replace_table(read_stored(spark, path, answers.schema).where(F.col("dt") == day), staging, ("dt", "dn"))
     staged = read_stored(spark, staging, answers.schema)
@@ -270,14 +272,14 @@ def quiz_daily_run(spark: SparkSession, data_dir: str, day: str | None = None) -
     the answer detail and the seven reports; return the question error report."""
     job = Job(spark, data_dir)
     day = _day(job, day)
-    answers = job.store_day(_answers(job), "clean/qz_member_paper_question", day)
+    answers = job.store_day(_answers(job), "clean/qz_member_paper_question", day, job.raw.quiz_answer_log)
     for log, df in _dims(job).items():
         job.store_day(df, f"clean/{log}", day)
     d = _day_dims(job, day)
-    job.store(Q.user_paper_detail(answers, d), "wide/user_paper_detail")
+    job.store(Q.user_paper_detail(answers, d), "wide/user_paper_detail", days=[day], gather=False)
     for name in (*REPORTS, "paper_top3_users", "paper_low3_users"):
         _store_report(job, name, answers, d)
-    out = job.stored("report/question_error_rate", Q.question_error_rate(Q.weighted_answers(answers, d), day).schema)
+    out = job.stored("report/question_error_rate", Q.question_error_rate(Q.weighted_answers(answers, d)).schema)
     return out.where(F.col("dt") == day).orderBy(F.col("errcount").desc(), "questionid", "dn")
 
 

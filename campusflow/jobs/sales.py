@@ -13,7 +13,7 @@ from campusflow.jobs.common import Job, check_day, latest_day, setting
 from campusflow.plans import clean
 from campusflow.plans import sales as S
 from campusflow.session import catalog_database
-from campusflow.sources.sinks import ensure_database, held_partitions, write_bucketed
+from campusflow.sources.sinks import ensure_database, write_bucketed
 
 BUCKETS = 10
 
@@ -42,18 +42,28 @@ def ingest_shopping_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.store(clean.carts(job.raw.cart_log), "clean/course_shopping_cart")
 
 
-def _bucketed(job: Job, df: DataFrame, name: str, day: str | None = None) -> DataFrame:
-    """Replace the partitions that ``df`` holds in a bucketed table; given ``day``, only it and those not held yet."""
+def _bucketed(job: Job, df: DataFrame, name: str, days: list[str] | None = None) -> DataFrame:
+    """Replace the days that ``df`` holds, or is about (``days``), in a bucketed table."""
     database = catalog_database(job.spark, job.data_dir)
     ensure_database(job.spark, database)
     table = f"`{database}`.`{name}`"
-    held = held_partitions(job.spark, job.path("bucketed", name)) if day else []
-    if held:
-        df = df.where((F.col("dt") == day) | ~F.concat_ws("/", "dt", "dn").isin(held))
-    write_bucketed(df, table, job.path("bucketed", name), "orderid", BUCKETS)
+    write_bucketed(df, table, job.path("bucketed", name), "orderid", BUCKETS, days)
     return job.spark.table(table)
 
 
+def _bucketed_log(job: Job, df: DataFrame, log: DataFrame, name: str) -> DataFrame:
+    """The bucketed table of ``df``: only days whose rows in the ``log`` are new or have changed are written."""
+    days = job.changed_days(log, f"bucketed/{name}")
+    table = _bucketed(job, df.where(F.col("dt").isin(days)), name, days)
+    job.loaded(log, f"bucketed/{name}")
+    return table
+
+
+def _distinct_payments(job: Job) -> DataFrame:
+    """Clean payments where an exactly repeated row of the log stands once."""
+    return clean.course_payments(job.raw.course_pay_log.distinct())
+
+
 def ingest_course_payments_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     return _bucketed(job, clean.course_payments(job.raw.course_pay_log), "course_pay_cluster")
@@ -65,13 +75,11 @@ def ingest_shopping_carts_bucketed(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _detail(job: Job, day: str | None, strategy: str) -> DataFrame:
-    """The wide table of ``day`` (all days when None); ``bucketed`` first brings the day's rows into the buckets."""
-    courses, carts, pays = (clean.sale_courses(job.raw.sale_course_log), clean.carts(job.raw.cart_log),
-                            clean.course_payments(job.raw.course_pay_log))
+    """The wide table of ``day`` (all days when None); ``bucketed`` reads bucketed copies that are up to date with the logs."""
+    courses, carts, pays = (clean.sale_courses(job.raw.sale_course_log.distinct()), clean.carts(job.raw.cart_log), _distinct_payments(job))
     if strategy == "bucketed":
-        of_day = F.lit(True) if day is None else F.col("dt") == day
-        carts = _bucketed(job, carts.where(of_day), "course_shopping_cart_cluster")
-        pays = _bucketed(job, pays.where(of_day), "course_pay_cluster")
+        carts = _bucketed_log(job, carts, job.raw.cart_log, "course_shopping_cart_cluster")
+        pays = _bucketed_log(job, pays, job.raw.course_pay_log, "course_pay_once_cluster")
     return S.sale_course_detail(carts, courses, pays, day, strategy)
 
 
@@ -79,7 +87,7 @@ def _detail_job(spark: SparkSession, data_dir: str, strategy: str, day: str | No
     job = Job(spark, data_dir)
     day = _day(job, day)
     with _bucket_layout(spark):
-        stored = job.store(_detail(job, day, strategy), f"wide/sale_course_detail_{strategy}")
+        stored = job.store(_detail(job, day, strategy), f"wide/sale_course_detail_{strategy}", days=[day])
     return stored.where(F.col("dt") == day)
 
 
@@ -104,15 +112,13 @@ def sales_daily_run(spark: SparkSession, data_dir: str, day: str | None = None,
     """Load courses, carts and payments (plain and bucketed), then the day's wide table."""
     job = Job(spark, data_dir)
     day = _day(job, day)
-    courses = job.store_day(clean.sale_courses(job.raw.sale_course_log), "clean/sale_course", day)
-    carts = job.store_day(clean.carts(job.raw.cart_log), "clean/course_shopping_cart", day)
-    pays = job.store_day(clean.course_payments(job.raw.course_pay_log), "clean/course_pay", day)
-    b_carts = _bucketed(job, carts, "course_shopping_cart_cluster", day)
-    b_pays = _bucketed(job, pays, "course_pay_cluster", day)
-    if strategy == "bucketed":
-        carts, pays = b_carts, b_pays
+    job.store_day(clean.sale_courses(job.raw.sale_course_log), "clean/sale_course", day, job.raw.sale_course_log)
+    job.store_day(clean.carts(job.raw.cart_log), "clean/course_shopping_cart", day, job.raw.cart_log)
+    job.store_day(clean.course_payments(job.raw.course_pay_log), "clean/course_pay", day, job.raw.course_pay_log)
+    _bucketed_log(job, clean.carts(job.raw.cart_log), job.raw.cart_log, "course_shopping_cart_cluster")
+    _bucketed_log(job, clean.course_payments(job.raw.course_pay_log), job.raw.course_pay_log, "course_pay_cluster")
     with _bucket_layout(spark):
-        detail = job.store(S.sale_course_detail(carts, courses, pays, day, strategy), "wide/sale_course_detail")
+        detail = job.store(_detail(job, day, strategy), "wide/sale_course_detail", days=[day])
     return detail.where(F.col("dt") == day)
 
 

@@ -4,7 +4,7 @@ A history row is a version ``[start_time, end_time)`` of one key holding the
 cumulative amount up to its start day and that day's attribute.  Versions
 of a key never overlap and leave no gaps; the last one ends '9999-12-31'.
 
-Daily merge: only keys with rows on the loaded day are recomputed.  Their
+Daily merge: only keys with rows or a stored version on the loaded day are recomputed.  Their
 stored versions are turned back into per-day amounts (a version's amount
 minus the previous one), the loaded day replaces any stored entry for the
 same day, and cumulative sums and ends are recomputed with window
@@ -41,14 +41,17 @@ def to_daily(history: DataFrame, keys: list[str], attr: str = "vip_level") -> Da
                           .alias("day_amount"))
 
 
-def merge_day(history: DataFrame, day_rows: DataFrame, keys: list[str],
+def merge_day(history: DataFrame, day_rows: DataFrame, keys: list[str], start: str,
               attr: str = "vip_level") -> DataFrame:
-    """History after loading one day's rows (``keys``, start_time, day_amount, attr)."""
-    touched = day_rows.select(*keys).distinct()
+    """History after loading one day's rows (``keys``, start_time, day_amount, attr); ``start`` is the day.
+
+    Versions that an earlier load of the day opened are replaced, also for keys that have no rows now.
+    """
+    opened = history.where(F.col("start_time") == start).select(*keys)
+    touched = day_rows.select(*keys).union(opened).distinct()
     untouched = history.join(touched, keys, "left_anti")
     affected = history.join(touched, keys, "left_semi")
-    day_starts = day_rows.select(*keys, "start_time").distinct()
-    kept = to_daily(affected, keys, attr).join(day_starts, keys + ["start_time"], "left_anti")
+    kept = to_daily(affected, keys, attr).where(F.col("start_time") != start)
     merged = kept.unionByName(day_rows.select(*keys, "start_time", attr, "day_amount"))
     rebuilt = build_versions(merged, keys, attr=attr)
     return untouched.select(*rebuilt.columns).unionByName(rebuilt)

@@ -36,11 +36,16 @@ def broadcast_small(*sides: DataFrame, max_bytes: int = BROADCAST_BYTES) -> list
     return [F.broadcast(df) if i in small else df for i, df in enumerate(sides)]
 
 
+def skew_safe_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str = "left", salts: int = 100,
+                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A join that no hot key slows down: by broadcast where ``dim`` is small, else salted."""
+    side, = broadcast_small(dim, max_bytes=max_bytes)
+    return fact.join(side, keys, how) if side is not dim else salted_left_join(fact, dim, keys, salts, how=how)
+
+
 def skew_safe_left_join(fact: DataFrame, dim: DataFrame, keys: list[str], salts: int = 100,
                         max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """A left join that no hot key slows down: by broadcast where ``dim`` is small, else salted."""
-    side, = broadcast_small(dim, max_bytes=max_bytes)
-    return fact.join(side, keys, "left") if side is not dim else salted_left_join(fact, dim, keys, salts)
+    return skew_safe_join(fact, dim, keys, "left", salts, max_bytes)
 
 
 def salted_left_join(fact: DataFrame, dim: DataFrame, keys: list[str], n: int = 100,

@@ -36,12 +36,15 @@ def approx_score_quantiles(answers_raw: DataFrame, accuracy: int = QUANTILE_ACCU
 def sampled_pass_rate(answers_raw: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Pass share (score above 60) per paper from a sample of rows.
 
-    A row's own content and the seed decide, so the sample is the same however the table is split into files.
+    A row's own content, its number among equal rows and the seed decide, so the sample is the same however the
+    table is split into files, and equal rows are drawn one by one.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *sorted(answers_raw.columns)), F.lit(1_000_000))
-    sample = answers_raw.where(draw < round(fraction * 1_000_000))
-    s = C.round_score("score")
-    valid = sample.select("paperviewid", "dn", s.alias("s")).where((F.col("s") >= 0) & (F.col("s") <= 100))
+    rows = (answers_raw.select("paperviewid", "dn", C.round_score("score").alias("s"), F.xxhash64(*sorted(answers_raw.columns)).alias("row"))
+            .where((F.col("s") >= 0) & (F.col("s") <= 100))
+            .groupBy("paperviewid", "dn", "s", "row").count()
+            .withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), F.col("count")))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "row", "number"), F.lit(1_000_000))
+    valid = rows.where(draw < round(fraction * 1_000_000))
     return (valid.groupBy("paperviewid", "dn")
             .agg(F.count(F.lit(1)).alias("sampled"),
                  F.avg(F.when(F.col("s") > 60, 1.0).otherwise(0.0)).alias("pass_rate_est")))

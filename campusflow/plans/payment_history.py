@@ -54,7 +54,7 @@ def rebuild(payments: DataFrame, vip_levels: DataFrame) -> DataFrame:
 def load_day(history: DataFrame, payments: DataFrame, vip_levels: DataFrame, day: str) -> DataFrame:
     """The history after loading ``day``; rerunning a day changes nothing."""
     return (merge_day(history.select(*HISTORY_COLUMNS), daily_amounts(payments, vip_levels, day),
-                      KEYS)
+                      KEYS, f"{day[:4]}-{day[4:6]}-{day[6:]}")
             .select(*HISTORY_COLUMNS))
 
 

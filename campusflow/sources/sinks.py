@@ -3,6 +3,8 @@
 * ``overwrite_partitions`` replaces only the (dt, dn) partitions present in
   the input and keeps every other one, so a rerun of a day leaves one copy.
   An empty input replaces nothing.
+* ``replace_days`` does so too, and empties the days' other partitions, so that no tenant stays whose
+  rows are gone from the source.
 * ``VersionedTable`` writes each new state of a table to its own folder and
   then flips a small pointer file, so readers never see a half-written state
   and a stopped run can resume from the last committed one.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +38,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols=DAY_PARTITIONS
      .option("compression", compression).partitionBy(*partition_cols).parquet(path))
 
 
-def held_partitions(spark: SparkSession, path: str) -> list[str]:
-    """The stored partitions of a table by day and tenant, as 'day/tenant'."""
-    fs, pattern = _fs(spark, f"{path}/dt=*/dn=*")
-    found = fs.globStatus(pattern) or []
-    return ["/".join(part.split("=", 1)[1] for part in str(f.getPath().toString()).split("/")[-2:]) for f in found]
+def partition_files(spark: SparkSession, path: str) -> dict[tuple[str, str], set[str]]:
+    """The names of the stored files of each (day, tenant) partition."""
+    fs, pattern = _fs(spark, f"{path}/dt=*/dn=*/*.parquet")
+    found: dict[tuple[str, str], set[str]] = {}
+    for status in fs.globStatus(pattern) or []:
+        *_, dt, dn, name = status.getPath().toString().split("/")
+        found.setdefault((dt.split("=", 1)[1], dn.split("=", 1)[1]), set()).add(name)
+    return found
+
+
+def _stale(before: dict[tuple[str, str], set[str]], after: dict[tuple[str, str], set[str]], days: Iterable[str] | None) -> list[tuple[str, str]]:
+    """Partitions of ``days`` (of all days with new files, if None) that a write has left as they were."""
+    new = {part for part, files in after.items() if files - before.get(part, set())}
+    replaced = {day for day, _ in new} if days is None else set(days)
+    return sorted(part for part in before.keys() - new if part[0] in replaced)
+
+
+def replace_days(df: DataFrame, path: str, days: Iterable[str] | None = None, compression: str = "zstd", gather: bool = True) -> None:
+    """Make ``df`` all that the table holds of its days; other days stay as they are.
+
+    Partitions of these days without new rows are overwritten by an empty one.  ``days`` names the days that ``df`` is
+    about, so that a day without any rows is emptied too.  After a stop in between, run it again.
+    """
+    spark = df.sparkSession
+    before = partition_files(spark, path)
+    overwrite_partitions(df, path, DAY_PARTITIONS, compression, gather)
+    for day, tenant in _stale(before, partition_files(spark, path), days):
+        nothing = spark.createDataFrame([], df.drop(*DAY_PARTITIONS).schema)
+        replace_table(nothing, f"{path}/dt={day}/dn={tenant}", compression=compression)
 
 
 def replace_table(df: DataFrame, path: str, partition_cols=(), compression: str = "zstd") -> None:
@@ -138,13 +165,12 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
-def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int = 10,
-                   partition_cols=DAY_PARTITIONS) -> None:
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int = 10, days: Iterable[str] | None = None) -> None:
     """Store ``df`` as a catalog table bucketed and sorted by ``key``.
 
-    The table is declared over ``path`` once; later loads insert with dynamic
-    partition overwrite, so a rerun replaces only the partitions it writes.
+    The table is declared over ``path`` once; later loads replace the days that ``df`` holds, or is about (``days``).
     """
+    partition_cols = DAY_PARTITIONS
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
@@ -157,9 +183,13 @@ def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int
     # partition's bucket go to one task, which writes them as one sorted file.
     bucket = F.pmod(F.hash(key), F.lit(int(buckets)))
     ordered = df.select(*spark.table(table).columns).repartition(*partition_cols, bucket)
+    before = partition_files(spark, path)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for day, tenant in _stale(before, partition_files(spark, path), days):
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in ordered.schema.fields if f.name not in partition_cols)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (dt = '{day}', dn = '{tenant}') SELECT {columns} WHERE false")

@@ -84,8 +84,9 @@ def paper_stats_final(partials: DataFrame) -> DataFrame:
 
 
 def hourly_partial(batch: DataFrame) -> DataFrame:
-    t = C.parse_timestamp("lasttime")
-    return (batch.select(F.date_trunc("hour", t).cast("timestamp_ntz").alias("window_start"),
+    # cut as text: truncating would go through the session's zone, which may skip this hour
+    hour = F.concat(F.substring(C.parse_timestamp("lasttime").cast("string"), 1, 13), F.lit(":00:00"))
+    return (batch.select(hour.cast("timestamp_ntz").alias("window_start"),
                          "dn", "userid")
             .where(F.col("window_start").isNotNull())
             .groupBy("window_start", "dn", "userid").agg(F.count(F.lit(1)).alias("answers")))
@@ -112,26 +113,28 @@ MATCH_WINDOW = "48 hours"
 
 
 def cart_payment_matches(carts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pairs of a cart row and a payment of its order made within 48 hours after it."""
-    c = (carts.withColumn("cart_ts", C.parse_timestamp("createtime").cast("timestamp"))
+    """Pairs of a cart row and a payment of its order made within 48 hours after it.
+
+    Event times are instants in UTC, whatever the session's zone; the times returned are those written in the logs.
+    """
+    instant = F.concat(C.parse_timestamp("createtime").cast("string"), F.lit("Z")).cast("timestamp")
+    c = (carts.withColumn("cart_ts", instant)
          .where(F.col("cart_ts").isNotNull())
          .withWatermark("cart_ts", MATCH_WINDOW)
          .dropDuplicatesWithinWatermark(carts.columns)
          .select("orderid", F.col("dn").alias("c_dn"), C.parse_id("courseid").alias("courseid"),
-                 "cart_ts"))
-    p = (payments.withColumn("pay_ts", C.parse_timestamp("createtime").cast("timestamp"))
+                 "cart_ts", C.parse_timestamp("createtime").alias("cart_time")))
+    p = (payments.withColumn("pay_ts", instant)
          .where(F.col("pay_ts").isNotNull())
          .withWatermark("pay_ts", MATCH_WINDOW)
          .dropDuplicatesWithinWatermark(payments.columns)
          .select(F.col("orderid").alias("p_orderid"), F.col("dn").alias("p_dn"),
-                 C.parse_money("paymoney").alias("paymoney"), "pay_ts"))
+                 C.parse_money("paymoney").alias("paymoney"), "pay_ts", C.parse_timestamp("createtime").alias("pay_time")))
     cond = ((F.col("orderid") == F.col("p_orderid")) & (F.col("c_dn") == F.col("p_dn"))
             & (F.col("pay_ts") >= F.col("cart_ts"))
             & (F.col("pay_ts") <= F.col("cart_ts") + F.expr(f"INTERVAL {MATCH_WINDOW}")))
     return (c.join(p, cond, "inner")
-            .select("orderid", F.col("c_dn").alias("dn"), "courseid",
-                    F.col("cart_ts").cast("timestamp_ntz").alias("cart_time"),
-                    F.col("pay_ts").cast("timestamp_ntz").alias("pay_time"), "paymoney"))
+            .select("orderid", F.col("c_dn").alias("dn"), "courseid", "cart_time", "pay_time", "paymoney"))
 
 
 def write_matches(matches: DataFrame, table_path: str, checkpoint: str) -> None:

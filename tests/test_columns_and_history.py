@@ -107,6 +107,6 @@ def test_history_in_order_out_of_order_and_rerun(spark):
                   ["2019-07-22", "2019-07-20", "2019-07-21", "2019-07-20"]):
         hist = empty
         for d in order:
-            hist = merge_day(hist, days.where(F.col("start_time") == d), keys)
+            hist = merge_day(hist, days.where(F.col("start_time") == d), keys, d)
             hist = spark.createDataFrame(hist.collect(), hist.schema)
         assert _versions(hist) == EXPECTED

@@ -91,7 +91,7 @@ def test_top_payers(spark):
     profile = profile.withColumn("paymoney", F.col("paymoney").cast("decimal(18,4)")).withColumn("dn", F.lit("webA"))
     for name in ("register", "appregurl", "regsourcename", "adname", "sitename", "vip_level"):
         profile = profile.withColumn(name, F.lit("x"))
-    got = M.top3_payers(profile.withColumn("dt", F.lit("20240320")), "20240320").collect()
+    got = M.top3_payers(profile.withColumn("dt", F.lit("20240320"))).collect()
     assert sorted((r.memberlevel, r.rownum, r.uid) for r in got) == [("1", 1, 2), ("1", 2, 5), ("1", 3, 1), ("2", 1, 6)]
 
 

@@ -40,7 +40,7 @@ def test_pass_rate_matches_detail(quiz_day):
              .select("paperviewid", "paperviewname", "unpasscount", "passcount",
                      C.exact_ratio("passcount", F.col("passcount") + F.col("unpasscount")).alias("rate"),
                      F.lit(day).alias("dt"), "dn"))
-    assert rows(Q.paper_pass_rate(Q.weighted_answers(answers, d), day)) == rows(brute)
+    assert rows(Q.paper_pass_rate(Q.weighted_answers(answers, d))) == rows(brute)
 
 
 def test_question_error_rate_matches_detail(quiz_day):
@@ -52,7 +52,7 @@ def test_question_error_rate_matches_detail(quiz_day):
              .select("questionid", "errcount", "rightcount",
                      C.exact_ratio("errcount", F.col("errcount") + F.col("rightcount")).alias("rate"),
                      F.lit(day).alias("dt"), "dn"))
-    assert rows(Q.question_error_rate(Q.weighted_answers(answers, d), day)) == rows(brute)
+    assert rows(Q.question_error_rate(Q.weighted_answers(answers, d))) == rows(brute)
 
 
 def test_averages_and_range_match_detail(quiz_day):
@@ -66,12 +66,12 @@ def test_averages_and_range_match_detail(quiz_day):
                      C.exact_mean("ts", "n", 1, "decimal(10,1)").alias("avgspendtime"),
                      F.lit(day).alias("dt"), "dn"))
     weighted = Q.weighted_answers(answers, d)
-    assert rows(Q.paper_avg_time_score(weighted, day)) == rows(brute)
+    assert rows(Q.paper_avg_time_score(weighted)) == rows(brute)
     brute_range = (detail.groupBy("paperviewid", "paperviewname", "dn")
                    .agg(F.max("score").alias("maxscore"), F.min("score").alias("minscore"))
                    .select("paperviewid", "paperviewname", "maxscore", "minscore",
                            F.lit(day).alias("dt"), "dn"))
-    assert rows(Q.paper_score_range(weighted, day)) == rows(brute_range)
+    assert rows(Q.paper_score_range(weighted)) == rows(brute_range)
 
 
 @pytest.mark.parametrize("best", [True, False])
@@ -94,11 +94,21 @@ def test_segment_users_match_detail(quiz_day):
         collected.setdefault((r[0], r[1], r[2], r[3]), []).append(r[4])
     expected = Counter((k[0], k[1], k[2], ",".join(str(u) for u in sorted(v)), day, k[3])
                        for k, v in collected.items())
-    assert rows(Q.paper_score_segment_users(Q.weighted_answers(answers, d), day)) == expected
+    assert rows(Q.paper_score_segment_users(Q.weighted_answers(answers, d))) == expected
 
 
-def test_detail_has_119_columns(quiz_day):
-    assert len(set(quiz_day[3].columns)) == 119
+def test_detail_repeats_answers_by_matching_rows(quiz_day):
+    """Against plain joins of whole dimension rows."""
+    day, d, answers, detail = quiz_day
+    plain = answers.where(F.col("dt") == day).withColumn("n", F.lit(1))
+    for name, key in Q.JOIN_KEYS.items():
+        side = getattr(d, name)
+        plain = plain.join(side.select(F.col(key).alias("_key"), F.col("dn").alias("_dn"), F.struct(*side.columns).alias(name)),
+                           (F.col(key) == F.col("_key")) & (F.col("dn") == F.col("_dn"))).drop("_key", "_dn")
+    expected = plain.select("userid", "questionid", "score", "paper.papername", "question.difficulty", F.col("question.score").alias("question_score"),
+                            "course.coursename", "major.businessname", "chapter.pointname", F.col("chapter.questionid").alias("chapter_questionid"), "dn")
+    assert len(set(detail.columns)) == len(detail.columns)
+    assert rows(detail.select(expected.columns)) == rows(expected)
 
 
 def test_sales_strategies_agree(spark, odd_dir):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import shutil
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,10 +28,12 @@ def test_streams_read_folders_of_part_files(spark, small_dir, tmp_path):
 
 def test_late_payments_reach_the_history(spark, small_dir, tmp_path):
     folder = str(tmp_path / "late")
-    shutil.copytree(small_dir, folder)
+    os.mkdir(folder)
+    for name in os.listdir(small_dir):
+        if name != "member_pay_log.parquet":
+            os.symlink(f"{small_dir}/{name}", f"{folder}/{name}")
     log = spark.read.parquet(f"{small_dir}/member_pay_log.parquet")
     days = sorted(r.dt for r in log.select("dt").distinct().collect())
-    shutil.move(f"{folder}/member_pay_log.parquet", f"{tmp_path}/whole.parquet")
     log.where((F.col("dt") != days[1]) | (F.crc32("uid") % 2 == 0)).write.parquet(f"{folder}/member_pay_log.parquet")
     member.member_payment_history(spark, folder)
     log.where((F.col("dt") == days[1]) & (F.crc32("uid") % 2 != 0)).write.mode("append").parquet(f"{folder}/member_pay_log.parquet")
