@@ -64,6 +64,11 @@ def answers(raw: DataFrame) -> DataFrame:
         z("spendtime"), C.round_score("score").alias("score"), z("question_answer"), "dt", "dn")
 
 
+def answers_from_text(raw: DataFrame) -> DataFrame:
+    """The quiz answer fact from a log whose numbers are still text; unreadable ones count as missing."""
+    return answers(raw.withColumns({name: C.parse_id(name) for name in ANSWER_INT_COLUMNS}))
+
+
 def quiz_dimension(lines: DataFrame, log: str) -> DataFrame:
     return typed_log(lines, log)
 

@@ -54,9 +54,7 @@ def typed_log(lines: DataFrame, log: str) -> DataFrame:
     """Rows of one log in ``lookup_lines`` (columns ``log``, ``line``) as its clean table."""
     alternates = ALTERNATE_KEYS.get(log, {})
     keys = [name for name, _ in LOOKUP_SPECS[log]] + list(alternates.values())
-    parsed = (lines.where((F.col("log") == log) & _opens_object(F.col("line")))
-              .select(parse_object(F.col("line"), keys).alias("j"))
-              .where(F.col("j.end").isNotNull()).select("j.row.*"))
+    parsed = raw_log(lines, log, keys)
     out = []
     for name, kind in LOOKUP_SPECS[log]:
         raw = F.coalesce(name, alternates[name]) if name in alternates else F.col(name)
@@ -64,6 +62,13 @@ def typed_log(lines: DataFrame, log: str) -> DataFrame:
     return parsed.select(*out)
 
 
+def raw_log(lines: DataFrame, log: str, keys: list[str]) -> DataFrame:
+    """The good lines of one log as its raw table: every key as text, numbers as written."""
+    return (lines.where((F.col("log") == log) & _opens_object(F.col("line")))
+            .select(parse_object(F.col("line"), keys).alias("j"))
+            .where(F.col("j.end").isNotNull()).select("j.row.*"))
+
+
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per line: its log, the line and whether it is a JSON object."""
     line = F.col("line")

@@ -69,6 +69,32 @@ def replace_days(df: DataFrame, path: str, days: Iterable[str] | None = None, co
         replace_table(nothing, f"{path}/dt={day}/dn={tenant}", compression=compression)
 
 
+def rewrite_partitions(rows: DataFrame, path: str, partitions: Iterable[tuple[str, str]], staging: str) -> None:
+    """Make ``rows``, derived from the table itself, all that it holds of ``partitions`` (day, tenant).
+
+    The rows are first written to ``staging`` and noted as complete there, so a stop while the table changes loses
+    none: ``finish_rewrite`` copies them again.
+    """
+    replace_table(rows, f"{staging}/rows", DAY_PARTITIONS)
+    write_text(rows.sparkSession, f"{staging}/_staged", json.dumps({"partitions": sorted(partitions), "schema": rows.schema.jsonValue()}))
+    finish_rewrite(rows.sparkSession, path, staging)
+
+
+def finish_rewrite(spark: SparkSession, path: str, staging: str) -> None:
+    """Bring a staged rewrite into the table, if one is waiting."""
+    staged = json.loads(read_text(spark, f"{staging}/_staged") or "{}")
+    if not staged:
+        return
+    schema = T.StructType.fromJson(staged["schema"])
+    overwrite_partitions(read_stored(spark, f"{staging}/rows", schema), path, gather=False)
+    empty = {tuple(p) for p in staged["partitions"]} - partition_files(spark, f"{staging}/rows").keys()
+    for day, tenant in sorted(empty):
+        nothing = T.StructType([f for f in schema.fields if f.name not in DAY_PARTITIONS])
+        replace_table(spark.createDataFrame([], nothing), f"{path}/dt={day}/dn={tenant}")
+    write_text(spark, f"{staging}/_staged", "{}")
+    replace_table(spark.createDataFrame([], schema), f"{staging}/rows")
+
+
 def replace_table(df: DataFrame, path: str, partition_cols=(), compression: str = "zstd") -> None:
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
               .option("compression", compression))
@@ -152,6 +178,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return read_stored(self.spark, f"{self.path}/v={version}", self.schema)
 
+    def empty_old_versions(self) -> None:
+        """Leave no rows in the versions before the live one."""
+        fs, pattern = _fs(self.spark, f"{self.path}/v=*")
+        for status in fs.globStatus(pattern) or []:
+            version = status.getPath().toString()
+            if not version.endswith(f"v={self.state().get('version')}"):
+                replace_table(self.spark.createDataFrame([], self.schema), version)
+
     def commit(self, df: DataFrame, state: dict | None = None, partition_cols=()) -> None:
         """Write ``df`` as the next version, then make it live with ``state``."""
         version = uuid.uuid4().hex
