@@ -15,6 +15,7 @@ from campusflow.jobs.common import Job, check_day, day_contents, days_of, finger
 from campusflow.plans import clean
 from campusflow.plans import member as M
 from campusflow.plans import payment_history as H
+from campusflow.plans.progress import cohort_revenue
 from campusflow.sources.json_lines import line_quality
 from campusflow.sources.sinks import VersionedTable, replace_table
 
@@ -159,6 +160,11 @@ def channel_payment_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
                                 clean.member_payments(job.raw.member_pay_log))
 
 
+def member_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = Job(spark, data_dir)
+    return cohort_revenue(clean.registrations(job.raw.member_reg_log), clean.member_payments(job.raw.member_pay_log))
+
+
 def _history_inputs(job: Job):
     return (clean.member_payments(job.raw.member_pay_log), clean.vip_levels(job.raw.lookup_lines))
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campusflow.jobs.common import Job, check_day, fingerprint, latest_day
+from campusflow.plans import audits as A
 from campusflow.plans import clean
 from campusflow.plans import estimates as E
 from campusflow.plans import learning as L
+from campusflow.plans import progress as P
 from campusflow.plans import quiz as Q
 from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
 from campusflow.sources.sinks import overwrite_partitions, partition_files, read_stored, read_text, replace_table, write_text
@@ -52,16 +54,28 @@ def _day_dims(job: Job, day: str) -> Q.DayDimensions:
         built = {"state": state, "schemas": {n: getattr(wide, n).schema.jsonValue() for n in Q.WIDE_TABLES}}
         write_text(job.spark, mark, json.dumps(built))
 
+    return _read_dims(job, day, {name: StructType.fromJson(schema) for name, schema in built["schemas"].items()}, [day])
+
+
+def _read_dims(job: Job, day: str | None, schemas: dict[str, StructType], days: list[str]) -> Q.DayDimensions:
+    """The stored wide tables of ``days``."""
     def read(name: str) -> DataFrame:
-        schema = StructType.fromJson(built["schemas"][name])
-        rows = job.stored(f"wide/quiz_{name}_wide", schema).where(F.col("dt") == day)
+        rows = job.stored(f"wide/quiz_{name}_wide", schemas[name]).where(F.col("dt").isin(days))
         # Joined as partition columns, dt and dn would make Spark read the answers once more for every join,
         # to choose partitions; with an id in the expression they are plain columns to it.
         plain = {c: F.coalesce(c, F.col(Q.JOIN_KEYS[name]).cast("string")) for c in ("dt", "dn")}
-        return rows.select(*(plain[c].alias(c) if c in plain else c for c in schema.names))
+        return rows.select(*(plain[c].alias(c) if c in plain else c for c in schemas[name].names))
     return Q.DayDimensions(day, **{name: read(name) for name in Q.WIDE_TABLES})
 
 
+def store_dimensions(job: Job, days: list[str], compression: str = "zstd") -> Q.DayDimensions:
+    """Build and store the five wide tables of all ``days`` at once."""
+    wide = Q.day_dimensions({log: df.where(F.col("dt").isin(days)) for log, df in _dims(job).items()})
+    for name in Q.WIDE_TABLES:
+        job.store(getattr(wide, name), f"wide/quiz_{name}_wide", days=days, compression=compression)
+    return _read_dims(job, None, {name: getattr(wide, name).schema for name in Q.WIDE_TABLES}, days)
+
+
 def ingest_quiz_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     return job.store(_answers(job), "clean/qz_member_paper_question")
@@ -293,3 +307,25 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_paper_pass_rate(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
     return E.sampled_pass_rate(Job(spark, data_dir).raw.quiz_answer_log, 0.1, seed)
+
+
+def learner_study_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.study_sessions(Job(spark, data_dir).raw.quiz_answer_log)
+
+
+def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.question_discrimination(Job(spark, data_dir).raw.quiz_answer_log)
+
+
+def learner_course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = Job(spark, data_dir)
+    return P.course_progress(job.raw.quiz_answer_log, job.raw.lookup_lines)
+
+
+def answer_dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = Job(spark, data_dir)
+    return A.dimension_gaps(_answers(job), Q.day_dimensions(_dims(job)))
+
+
+def dimension_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.snapshot_changes(Job(spark, data_dir).raw.lookup_lines)

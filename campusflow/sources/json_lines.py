@@ -69,6 +69,14 @@ def raw_log(lines: DataFrame, log: str, keys: list[str]) -> DataFrame:
             .where(F.col("j.end").isNotNull()).select("j.row.*"))
 
 
+def whole_objects(lines: DataFrame) -> DataFrame:
+    """Lines that are one JSON object, as a map ``o`` from each key to its value's text, beside their log."""
+    line = F.col("line")
+    quoted = F.regexp_replace(line, _BARE_NUMBER, '$1"$2"')
+    return (lines.where(_opens_object(line) & parse_object(line, ["_any"])["end"].isNotNull())
+            .select("log", F.from_json(quoted, "map<string,string>", _JSON_OPTIONS).alias("o")))
+
+
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per line: its log, the line and whether it is a JSON object."""
     line = F.col("line")
