@@ -31,7 +31,10 @@ def erase_members(job: Job, requests: DataFrame) -> DataFrame:
     rewritten, from a complete copy of the rows to keep, so a stop at any point loses nobody else's rows: run it again.
     Payment histories lose the members too, in all their versions.  Tables not stored so far are left out.
     """
-    asked, = broadcast_small(requests.select(F.col("uid").cast("bigint").alias("_uid"), F.col("dn").alias("_dn")).dropna().distinct())
+    # written first: the requests may themselves come from tables that now change
+    asked = requests.select(F.col("uid").cast("bigint").alias("_uid"), F.col("dn").alias("_dn")).dropna().distinct()
+    replace_table(asked, job.path("erasure/requests"))
+    asked, = broadcast_small(read_stored(job.spark, job.path("erasure/requests"), asked.schema))
     reports = []
     for name, (table, column) in MEMBER_TABLES.items():
         path, staging = job.path(table), job.path("erasure", name)

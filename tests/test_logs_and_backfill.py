@@ -84,7 +84,8 @@ def test_erasure_removes_only_the_members_who_asked(spark, linked):
     first = before.orderBy("uid").first()
     least = before.groupBy("dt", "dn").count().orderBy("count").first()
     everyone = before.where((F.col("dt") == least.dt) & (F.col("dn") == least.dn)).select("uid", "dn").distinct()
-    asked = spark.createDataFrame([(first.uid, first.dn), (first.uid, first.dn), (None, "webA")], "uid bigint, dn string").union(everyone)
+    asked = [(first.uid, first.dn), (first.uid, first.dn), (None, "webA"), *map(tuple, everyone.collect())]
+    asked = spark.createDataFrame(asked, "uid bigint, dn string")
     theirs = before.join(asked.distinct(), ["uid", "dn"], "left_semi").count()
     kept = rows(before.join(asked, ["uid", "dn"], "left_anti").select(before.columns))
     whole = before.count()
