@@ -121,15 +121,14 @@ def mixed_texts(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     placed, pieces = mixed(documents.withColumn("doc_id", F.col("key")), weights, share, most, block)
     if placed.groupBy("doc_id").count().where("count > 1").limit(1).count():  # equal rows: one holds the text of all their places
         documents = documents.dropDuplicates(["key"])
-    places = stored(pieces.groupBy(F.col("doc_id").alias("placed_key")).agg(
-        F.collect_list(F.struct("shard", "slot", "start", "words")).alias("places")))
-    rows, count = places.agg(F.count("*"), F.sum(F.size("places"))).first()
+    places = pieces.groupBy(F.col("doc_id").alias("placed_key")).agg(
+        F.collect_list(F.struct("shard", "slot", "start", "words")).alias("places"))
     words = F.regexp_extract_all("text", F.lit(WORD + SPACES), F.lit(0))
     cut = lambda words: F.transform("places", lambda p: F.struct(
         p["shard"].alias("shard"), p["slot"].alias("slot"), p["start"].alias("start"),
         F.array_join(F.slice(words, (p["start"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
     return (documents
-            .join(small(places, 48 + 40 * (count or 0) // max(rows, 1)), F.col("key") == F.col("placed_key"))
+            .join(places.hint("merge"), F.col("key") == F.col("placed_key"))
             .select("doc_id", "source", F.explode(F.flatten(F.transform(F.array(words), cut))).alias("piece"))
             .select("piece.shard", "piece.slot", "doc_id", "source", "piece.start", "piece.text"))
 
