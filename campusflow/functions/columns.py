@@ -101,6 +101,15 @@ def score_segment(c: Column | str) -> Column:
             .when((c > 80) & (c <= 100), "80-100"))
 
 
+def contents(columns: list[str]) -> list[Column]:
+    """Aggregates ``n`` and ``sum``, the number of rows and the sum of their hashes: they change when rows come, go or change.
+
+    Hashes skip NULLs, so where they stand is hashed too.
+    """
+    row = F.xxhash64(*columns, F.array(*[F.col(c).isNull() for c in columns]))
+    return [F.count("*").alias("n"), F.sum(row.cast("decimal(38,0)")).alias("sum")]
+
+
 def exact_ratio(num: Column | str, den: Column | str, scale: int = 2,
                 dtype: str = "decimal(4,2)") -> Column:
     """num / den rounded half up to ``scale`` places, computed in exact decimals."""

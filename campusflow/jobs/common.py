@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.columns import contents
 from campusflow.session import dataset_scope
 from campusflow.sources import raw as R
 from campusflow.sources.sinks import DAY_PARTITIONS, overwrite_partitions, read_stored, read_text, replace_days, write_text
@@ -45,13 +46,13 @@ def days_of(df: DataFrame) -> list[str]:
 
 def day_contents(log: DataFrame) -> dict[str, str]:
     """For each day of a log, the number of its rows and a sum of their hashes: it shows when rows come, go or change."""
-    rows = log.groupBy("dt").agg(F.count("*").alias("n"), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")).alias("sum"))
+    rows = log.groupBy("dt").agg(*contents(log.columns))
     return {r.dt: f"{r.n}:{r.sum}" for r in rows.collect() if r.dt is not None}
 
 
 def fingerprint(df: DataFrame) -> str:
     """The number of rows and a sum of their hashes: it changes when rows come, go or change."""
-    n, total = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    n, total = df.agg(*contents(df.columns)).first()
     return f"{n}:{total}"
 
 

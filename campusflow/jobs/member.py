@@ -16,6 +16,7 @@ from campusflow.plans import clean
 from campusflow.plans import member as M
 from campusflow.plans import payment_history as H
 from campusflow.plans.progress import cohort_revenue
+from campusflow.plans.standing import value_scores
 from campusflow.sources.json_lines import line_quality
 from campusflow.sources.sinks import VersionedTable, replace_table
 
@@ -165,6 +166,10 @@ def member_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_revenue(clean.registrations(job.raw.member_reg_log), clean.member_payments(job.raw.member_pay_log))
 
 
+def member_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return value_scores(clean.member_payments(Job(spark, data_dir).raw.member_pay_log))
+
+
 def _history_inputs(job: Job):
     return (clean.member_payments(job.raw.member_pay_log), clean.vip_levels(job.raw.lookup_lines))
 

@@ -8,6 +8,8 @@ partitions, so a rerun of a day leaves one copy.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from campusflow.jobs.common import Job, check_day, fingerprint, latest_day
 from campusflow.plans import audits as A
 from campusflow.plans import clean
 from campusflow.plans import estimates as E
+from campusflow.plans import export
 from campusflow.plans import learning as L
 from campusflow.plans import progress as P
 from campusflow.plans import quiz as Q
+from campusflow.plans import standing
 from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
-from campusflow.sources.sinks import overwrite_partitions, partition_files, read_stored, read_text, replace_table, write_text
+from campusflow.sources.sinks import VersionedTable, overwrite_partitions, partition_files, read_stored, read_text, replace_table, write_text
 
 COMPACT_TARGET_BYTES = 128 * 1024 * 1024
 
@@ -68,11 +72,11 @@ def _read_dims(job: Job, day: str | None, schemas: dict[str, StructType], days:
     return Q.DayDimensions(day, **{name: read(name) for name in Q.WIDE_TABLES})
 
 
-def store_dimensions(job: Job, days: list[str], compression: str = "zstd") -> Q.DayDimensions:
-    """Build and store the five wide tables of all ``days`` at once."""
+def store_dimensions(job: Job, days: list[str], keep: Callable[[str, DataFrame, str], DataFrame]) -> Q.DayDimensions:
+    """Build the five wide tables of all ``days`` at once and store them by ``keep`` (name, rows, path)."""
     wide = Q.day_dimensions({log: df.where(F.col("dt").isin(days)) for log, df in _dims(job).items()})
     for name in Q.WIDE_TABLES:
-        job.store(getattr(wide, name), f"wide/quiz_{name}_wide", days=days, compression=compression)
+        keep(f"quiz_{name}_wide", getattr(wide, name), f"wide/quiz_{name}_wide")
     return _read_dims(job, None, {name: getattr(wide, name).schema for name in Q.WIDE_TABLES}, days)
 
 
@@ -322,6 +326,29 @@ def learner_course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.course_progress(job.raw.quiz_answer_log, job.raw.lookup_lines)
 
 
+def learner_paper_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standing.paper_standing(Job(spark, data_dir).raw.quiz_answer_log)
+
+
+def answer_detail_by_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = Job(spark, data_dir)
+    return Q.detail_by_point(_answers(job), Q.day_dimensions(_dims(job)), point_error_rate(spark, data_dir))
+
+
+def anonymous_answer_export(spark: SparkSession, data_dir: str, secret: str | None = None, k: int = 5) -> DataFrame:
+    """Publish all answers under learner codes as a table of its own; nothing is published if fewer than ``k`` learners share a trait.
+
+    The same ``secret`` gives the same codes in every export.  By default each export has a new one that is kept nowhere,
+    so nobody can link two exports, or a code and a learner.  Spark's own logs of a run can show it: guard them as the raw logs.
+    """
+    job = Job(spark, data_dir)
+    rows = export.anonymous_answers(_answers(job), job.raw.member_log, secret or token_hex(32), k)
+    table = VersionedTable(spark, job.path("export/anonymous_answers"), rows.schema)
+    table.commit(rows, check=lambda written: export.check_traits(written, k))
+    table.empty_old_versions()
+    return table.read()
+
+
 def answer_dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     return A.dimension_gaps(_answers(job), Q.day_dimensions(_dims(job)))

@@ -5,6 +5,7 @@
   An empty input replaces nothing.
 * ``replace_days`` does so too, and empties the days' other partitions, so that no tenant stays whose
   rows are gone from the source.
+* ``replace_changed`` ends with the same rows, but writes only partitions whose rows differ.
 * ``VersionedTable`` writes each new state of a table to its own folder and
   then flips a small pointer file, so readers never see a half-written state
   and a stopped run can resume from the last committed one.
@@ -16,12 +17,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campusflow.functions.columns import contents
+
 DAY_PARTITIONS = ("dt", "dn")
 
 
@@ -64,11 +67,41 @@ def replace_days(df: DataFrame, path: str, days: Iterable[str] | None = None, co
     spark = df.sparkSession
     before = partition_files(spark, path)
     overwrite_partitions(df, path, DAY_PARTITIONS, compression, gather)
-    for day, tenant in _stale(before, partition_files(spark, path), days):
-        nothing = spark.createDataFrame([], df.drop(*DAY_PARTITIONS).schema)
+    _empty_partitions(df, path, _stale(before, partition_files(spark, path), days), compression)
+
+
+def _empty_partitions(df: DataFrame, path: str, partitions: Iterable[tuple[str, str]], compression: str = "zstd") -> None:
+    """Leave no rows in ``partitions`` (day, tenant) of a table with the columns of ``df``."""
+    nothing = df.sparkSession.createDataFrame([], df.drop(*DAY_PARTITIONS).schema)
+    for day, tenant in partitions:
         replace_table(nothing, f"{path}/dt={day}/dn={tenant}", compression=compression)
 
 
+def replace_changed(df: DataFrame, path: str, days: Iterable[str], staging: str, gather: bool = True) -> list[tuple[str, str, int, int]]:
+    """Make ``df`` all that the table holds of ``days``, writing only the partitions whose rows differ from the stored ones.
+
+    Repeats count, the order of rows does not.  Returns (day, tenant, rows before, rows after) of each partition that
+    differed.  ``df`` is worked out once, into ``staging``.  After a stop in between, run it again.
+    """
+    spark, days = df.sparkSession, sorted(days)
+    if not path_exists(spark, path):
+        overwrite_partitions(df, path, gather=gather)
+        counts = read_stored(spark, path, df.schema).groupBy(*DAY_PARTITIONS).count().orderBy(*DAY_PARTITIONS)
+        return [(day, tenant, 0, rows) for day, tenant, rows in counts.collect()]
+    replace_table(df, staging, DAY_PARTITIONS)
+    old, new = (read_stored(spark, folder, df.schema) for folder in (path, staging))
+    sides = [side.where(F.col("dt").isin(days)).groupBy(*DAY_PARTITIONS).agg(F.struct(*contents(df.columns)).alias(name))
+             for side, name in ((old, "old"), (new, "new"))]
+    differ = (sides[0].join(sides[1], list(DAY_PARTITIONS), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+              .select(*DAY_PARTITIONS, *(F.coalesce(f"{side}.n", F.lit(0)) for side in ("old", "new"))).orderBy(*DAY_PARTITIONS))
+    changed = [tuple(row) for row in differ.collect()]  # one short row for each day and tenant
+    written = [f"{day}/{tenant}" for day, tenant, _, after in changed if after]
+    if written:
+        overwrite_partitions(new.where(F.concat_ws("/", *DAY_PARTITIONS).isin(written)), path, gather=gather)
+    _empty_partitions(df, path, [(day, tenant) for day, tenant, _, after in changed if not after])
+    return changed
+
+
 def rewrite_partitions(rows: DataFrame, path: str, partitions: Iterable[tuple[str, str]], staging: str) -> None:
     """Make ``rows``, derived from the table itself, all that it holds of ``partitions`` (day, tenant).
 
@@ -186,10 +219,20 @@ class VersionedTable:
             if not version.endswith(f"v={self.state().get('version')}"):
                 replace_table(self.spark.createDataFrame([], self.schema), version)
 
-    def commit(self, df: DataFrame, state: dict | None = None, partition_cols=()) -> None:
-        """Write ``df`` as the next version, then make it live with ``state``."""
+    def commit(self, df: DataFrame, state: dict | None = None, partition_cols=(), check: Callable[[DataFrame], None] | None = None) -> None:
+        """Write ``df`` as the next version, then make it live with ``state``.
+
+        ``check`` sees the written rows first; if it raises an error, they are emptied and the live version stays.
+        """
         version = uuid.uuid4().hex
-        replace_table(df, f"{self.path}/v={version}", partition_cols)
+        path = f"{self.path}/v={version}"
+        replace_table(df, path, partition_cols)
+        if check:
+            try:
+                check(read_stored(self.spark, path, self.schema))
+            except Exception:
+                replace_table(self.spark.createDataFrame([], self.schema), path)
+                raise
         new_state = dict(state or {})
         new_state["version"] = version
         write_text(self.spark, self._pointer, json.dumps(new_state, sort_keys=True))
