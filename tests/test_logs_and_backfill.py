@@ -16,6 +16,8 @@ from campusflow.jobs.text_logs import CLEAN_TABLES, load_text_logs, log_column_a
 from campusflow.plans.audits import dimension_gaps, snapshot_changes
 from campusflow.plans.progress import question_discrimination, study_sessions
 from campusflow.plans.quiz import JOIN_KEYS, DayDimensions
+from campusflow.sources.raw import LOG_KEYS
+from campusflow.sources.sinks import partition_files
 
 
 def rows(df):
@@ -113,6 +115,46 @@ def test_a_day_alone_equals_the_day_in_a_range(spark, linked):
     assert "snappy" in " ".join(os.listdir(job.path("report/register_count_by_ad", f"dt={after}", "dn=webA")))
 
 
+def test_a_refresh_follows_corrected_logs_also_after_a_stop(spark, linked, tmp_path, monkeypatch):
+    days = ["20240312", "20240313", "20240314"]
+    for log in LOG_KEYS:
+        replaced(spark, linked, log, lambda rows: rows.where(F.col("dt").isin(days)))
+    monkeypatch.setattr(backfill.M, "REPORT_COLUMNS", {"register_count_by_vip_level": "vip_level"})
+    monkeypatch.setattr(quiz, "REPORTS", {"paper_pass_rate": quiz.REPORTS["paper_pass_rate"]})
+    job = Job(spark, linked)
+    backfill.refresh(job)
+    files = partition_files(spark, job.path("wide/user_paper_detail"))
+    replaced(spark, linked, "quiz_answer_log", lambda log: log.where((F.col("dt") != days[1]) | (F.col("dn") != "webB")))
+    replaced(spark, linked, "member_pay_log", lambda log: log.where(F.col("dt") != days[2]))
+    replaced(spark, linked, "cart_log", lambda log: log.union(log.where(F.col("dt") == days[0]).withColumn("dn", F.lit("new"))))
+    plain, calls = backfill.replace_changed, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 8:  # within the quiz tables
+            raise InterruptedError
+        return plain(*args)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(backfill, "replace_changed", stopping)
+        backfill.refresh(job)
+    changed = {(r.table_name, r.dt, r.dn): (r.rows_before, r.rows_after) for r in backfill.refresh(job).collect()}
+    assert not any(name.startswith(("member_", "register_")) for name, _, _ in changed)  # done before the stop
+    assert changed["user_paper_detail", days[1], "webB"][1] == 0 and changed["sale_course_detail", days[0], "new"][0] == 0
+    now = partition_files(spark, job.path("wide/user_paper_detail"))
+    assert {part for part in now if now[part] != files[part]} == {(days[1], "webB")}  # others were not written
+    assert backfill.refresh(job).count() == 0
+
+    again = tmp_path / "again"
+    os.symlink(linked, again)
+    backfill.backfill_days(spark, str(again))
+    fresh = Job(spark, str(again))
+    assert fresh.scope != job.scope
+    for name in ("wide/member", "report/register_count_by_vip_level", "report/top3_payers_per_level", "wide/quiz_chapter_wide", "wide/user_paper_detail",
+                 "report/paper_top3_users", "report/paper_pass_rate", "wide/sale_course_detail"):
+        stored, expected = (spark.read.parquet(j.path(name)) for j in (job, fresh))
+        assert rows(stored) == rows(expected.select(stored.columns)), name
+
+
 def test_rows_gone_from_a_log_leave_the_stored_day(spark, linked):
     day = "20240320"
     assert {r.dn for r in sales.sale_course_detail(spark, linked, day).collect()} == {"webA", "webB", "webC"}
