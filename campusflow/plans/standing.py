@@ -34,8 +34,9 @@ def value_scores(payments: DataFrame) -> DataFrame:
             .agg(F.max("dt").alias("last_paid"), F.countDistinct("dt").alias("pay_days"), F.sum("paymoney").cast("decimal(18,4)").alias("revenue"))
             .withColumn("last_day", F.col("last_paid").cast("int")))
     scores = {"recency": "last_day", "frequency": "pay_days", "money": "revenue"}
+    scored = paid
     for score, value in scores.items():
         bounds = part_bounds(paid.select("dn", value), ["dn"], value, 5)
         reached = F.size(F.filter("bounds", lambda bound: bound <= F.col(value)))
-        paid = skew_safe_join(paid, bounds, ["dn"]).withColumn(score, 1 + reached).drop("bounds")
-    return paid.select("uid", "dn", "last_paid", "pay_days", "revenue", *scores)
+        scored = skew_safe_join(scored, bounds, ["dn"]).withColumn(score, 1 + reached).drop("bounds")
+    return scored.select("uid", "dn", "last_paid", "pay_days", "revenue", *scores)
