@@ -24,6 +24,7 @@ from campusflow.plans import learning as L
 from campusflow.plans import progress as P
 from campusflow.plans import quiz as Q
 from campusflow.plans import standing
+from campusflow.plans.misconceptions import missed_together
 from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
 from campusflow.sources.sinks import VersionedTable, overwrite_partitions, partition_files, read_stored, read_text, replace_table, write_text
 
@@ -321,6 +322,10 @@ def question_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.question_discrimination(Job(spark, data_dir).raw.quiz_answer_log)
 
 
+def questions_missed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missed_together(Job(spark, data_dir).raw.quiz_answer_log)
+
+
 def learner_course_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
     return P.course_progress(job.raw.quiz_answer_log, job.raw.lookup_lines)
