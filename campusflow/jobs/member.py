@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.columns import OPEN_END
 from campusflow.jobs.common import Job, check_day, day_contents, days_of, fingerprint, latest_day
 from campusflow.plans import clean
 from campusflow.plans import member as M
 from campusflow.plans import payment_history as H
 from campusflow.plans.progress import cohort_revenue
 from campusflow.plans.standing import value_scores
+from campusflow.sources.history_table import HistoryTable
 from campusflow.sources.json_lines import line_quality
 from campusflow.sources.sinks import VersionedTable, replace_table
 
@@ -174,14 +176,15 @@ def _history_inputs(job: Job):
     return (clean.member_payments(job.raw.member_pay_log), clean.vip_levels(job.raw.lookup_lines))
 
 
-def history_table(job: Job, name: str = "history/member_payments") -> VersionedTable:
-    return VersionedTable(job.spark, job.path(name), H.HISTORY_SCHEMA)
+def history_table(job: Job, name: str = "history/member_payments") -> HistoryTable:
+    return HistoryTable(job.spark, job.path(name), H.HISTORY_SCHEMA)
 
 
-def load_history_days(job: Job, table: VersionedTable, days: list[str], resume: bool = False) -> DataFrame:
+def load_history_days(job: Job, table: HistoryTable, days: list[str], resume: bool = False) -> DataFrame:
     """Load ``days`` in order, committing each; a recorded day is loaded again if its payment rows or the VIP levels have changed.
 
-    With ``resume`` recorded days are skipped without a look.
+    With ``resume`` recorded days are skipped without a look.  A day newer than all recorded ones reads and writes
+    open versions only.
 
     The set of finished days is committed with each version, so a stopped
     run started again over the same range resumes at the first unfinished
@@ -196,8 +199,10 @@ def load_history_days(job: Job, table: VersionedTable, days: list[str], resume:
         done, contents = set(state.get("days", [])), state.get("contents", {})
         if day in done and (resume or contents.get(day) == now.get(day)):
             continue
-        updated = H.load_day(table.read(), payments, vip, day)
-        table.commit(updated, {"days": sorted(done | {day}), "contents": contents | {day: now.get(day)}})
+        newest = table.can_extend() and day > max(done, default="")
+        history = table.read().where(F.col("end_time") == OPEN_END) if newest else table.read()
+        write = table.extend if newest else table.commit
+        write(H.load_day(history, payments, vip, day), {"days": sorted(done | {day}), "contents": contents | {day: now.get(day)}})
     return table.read()
 
 

@@ -205,6 +205,11 @@ class VersionedTable:
         text = read_text(self.spark, self._pointer)
         return json.loads(text) if text else {}
 
+    def live(self) -> list[str]:
+        """The versions that hold rows of the table as it is now."""
+        version = self.state().get("version")
+        return [version] if version else []
+
     def read(self) -> DataFrame:
         version = self.state().get("version")
         if not version:
@@ -212,11 +217,12 @@ class VersionedTable:
         return read_stored(self.spark, f"{self.path}/v={version}", self.schema)
 
     def empty_old_versions(self) -> None:
-        """Leave no rows in the versions before the live one."""
+        """Leave no rows in versions that the table no longer needs."""
+        live = self.live()
         fs, pattern = _fs(self.spark, f"{self.path}/v=*")
         for status in fs.globStatus(pattern) or []:
             version = status.getPath().toString()
-            if not version.endswith(f"v={self.state().get('version')}"):
+            if version.rsplit("v=", 1)[1] not in live:
                 replace_table(self.spark.createDataFrame([], self.schema), version)
 
     def commit(self, df: DataFrame, state: dict | None = None, partition_cols=(), check: Callable[[DataFrame], None] | None = None) -> None:
