@@ -2,13 +2,13 @@
 
 Every run of ``length`` consecutive words is an edge of the graph.  Edges are dealt
 to buckets by hash; a bucket finds the edges that occur more than once and, for each
-occurrence, an earlier one.  Back with their documents, neighbouring edges whose
-sources advance with them are one nonbranching path and become one span with one
+occurrence, an earlier one.  Repeated edges are plain rows from then on: neighbours whose
+sources advance with them are one nonbranching path, which Spark compacts to one span with one
 source.  A span of several edges is proven by its coordinates: each edge matched on
 its own, at the same offset.  A span of a single edge has no such witness, so its
 words are compared with those of its source before it counts.
 
-Edges travel as packed columns, one row for each block of texts and bucket.  Within a
+To their buckets, edges travel as packed columns, one row for each block of texts and bucket.  Within a
 block only the first occurrence travels, so however common a passage is, a
 bucket gets it once from each block.
 """
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.storage import small, stored
@@ -79,33 +79,25 @@ def _repeats(edge: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order[later], order[ahead]
 
 
-def _rows(bucket: list[int], home: list[bool], body: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(home, pa.bool_()), pa.array(body, pa.binary())],
-                                      ["bucket", "matched", "body"])
+def _matches(edge: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Every repeated edge with its source, in the order of documents and places."""
+    later, ahead = _repeats(edge)
+    order = np.lexsort((edge["pos"][later], edge["doc"][later]))
+    later, ahead = later[order], ahead[order]
+    return {"doc": edge["doc"][later], "pos": edge["pos"][later], "source": edge["doc"][ahead], "source_pos": edge["pos"][ahead]}
 
 
-def _matches(edge: dict[str, np.ndarray], homes: int) -> Iterator[tuple[int, bytes]]:
-    """Packed matches, split by the part of the documents they go home to."""
-    later, first = _repeats(edge)
-    home = edge["doc"][later] % homes
-    order = np.lexsort((edge["pos"][later], edge["doc"][later], home))
-    later, first, home = later[order], first[order], home[order]
-    for part in np.split(np.arange(len(home)), np.flatnonzero(np.diff(home)) + 1):
-        if len(part):
-            a, b = later[part], first[part]
-            yield int(home[part[0]]), _pack({"doc": edge["doc"][a], "pos": edge["pos"][a],
-                                             "source": edge["doc"][b], "source_pos": edge["pos"][b]}, MATCH)
+def compacted(matches: DataFrame) -> DataFrame:
+    """Nonbranching paths of ``matches`` (doc_id, pos, source_id, source_pos): neighbouring edges whose sources are neighbours too.
 
-
-def _spans(match: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Paths: neighbouring edges of a document whose sources are neighbours too.  ``edges`` counts them."""
-    order = np.lexsort((match["pos"], match["doc"]))
-    doc, pos, source, at = (match[k][order].astype(np.int64) for k in ("doc", "pos", "source", "source_pos"))
-    again = (np.diff(doc, prepend=-1) == 0) & (np.diff(pos, prepend=-1) == 0) & (np.arange(len(doc)) > 0)
-    doc, pos, source, at = (x[~again] for x in (doc, pos, source, at))
-    joined = (np.diff(doc) == 0) & (np.diff(pos) == 1) & (np.diff(source) == 0) & (np.diff(at) == 1)
-    start = np.flatnonzero(np.concatenate([[True] * bool(len(doc)), ~joined]))
-    return {"doc_id": doc[start], "start": pos[start], "edges": np.diff([*start, len(doc)]), "source_id": source[start], "source_start": at[start]}
+    Such edges lie equally far from their sources, so a path is a run of places without a gap among those.
+    ``edges`` counts them; an edge given twice counts once.
+    """
+    away = ["doc_id", "source_id", "shift"]
+    place = F.dense_rank().over(Window.partitionBy(*away).orderBy("pos"))
+    return (matches.withColumn("shift", F.col("pos") - F.col("source_pos")).withColumn("path", F.col("pos") - place)
+            .groupBy(*away, "path").agg(F.min("pos").alias("start"), (F.max("pos") - F.min("pos") + 1).alias("edges"))
+            .select("doc_id", "start", "edges", "source_id", (F.col("start") - F.col("shift")).alias("source_start")))
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -118,7 +110,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(8, total // 6 // EDGES_PER_BUCKET)
-    homes = max(4, buckets // 4)
+    dealt_schema = pa.schema([("bucket", pa.int32()), ("matched", pa.bool_()), ("body", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, limit=BLOCK_BYTES):
@@ -128,35 +120,28 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             row = words.row()[at]
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
             edge = {"hash": hashes, "doc": doc, "pos": at - words.first[row]}
-            out = [(h, True, body) for h, body in _matches(edge, homes)]
             _, first = np.unique(hashes, return_index=True)
             first.sort()
             bucket = ((hashes[first] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             first, bucket = first[order], bucket[order]
-            for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(bucket)) + 1):
-                if len(part):
-                    out.append((int(bucket[part[0]]), False, _pack({k: v[first[part]] for k, v in edge.items()}, EDGE)))
-            yield _rows(*map(list, zip(*out))) if out else _rows([], [], [])
+            out = [(int(bucket[part[0]]), False, _pack({k: v[first[part]] for k, v in edge.items()}, EDGE))
+                   for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(bucket)) + 1) if len(part)]
+            # what repeats within the block is settled here and rides along to any bucket
+            known = _matches(edge)
+            if len(known["doc"]):
+                out.append((int(known["doc"][0] % buckets), True, _pack(known, MATCH)))
+            yield pa.RecordBatch.from_pylist([dict(zip(dealt_schema.names, row)) for row in out], dealt_schema)
 
     def resolve(table: pa.Table) -> pa.Table:
-        matched = table.column("matched").to_pylist()
-        bodies = table.column("body").to_pylist()
-        out = [(h, body) for h, body in _matches(_gather([b for b, m in zip(bodies, matched) if not m], EDGE), homes)]
-        numbers = table.column("bucket").to_pylist()
-        out += [(n // buckets, b) for n, b, m in zip(numbers, bodies, matched) if m]
-        return pa.table({"home": pa.array([h for h, _ in out], pa.int32()), "body": pa.array([b for _, b in out], pa.binary())})
-
-    def compact(table: pa.Table) -> pa.Table:
-        return pa.table(_spans(_gather(table.column("body").to_pylist(), MATCH)))
-
-    # a block's own matches ride along with its edges: their number holds the home, the rest the bucket
-    dealt = (texts.mapInArrow(deal, "bucket int, matched boolean, body binary")
-             .withColumn("to", F.when(F.col("matched"), F.col("bucket") % buckets).otherwise(F.col("bucket")))
-             .withColumn("bucket", F.when(F.col("matched"), F.col("bucket") * buckets).otherwise(F.col("bucket"))))
-    matches = dealt.groupBy("to").applyInArrow(resolve, "home int, body binary")
-    spans = stored(matches.groupBy("home").applyInArrow(
-        compact, "doc_id long, start long, edges long, source_id long, source_start long"))
+        bodies = {known: [r["body"] for r in table.to_pylist() if r["matched"] is known] for known in (True, False)}
+        found = [_matches(_gather(bodies[False], EDGE)), _gather(bodies[True], MATCH)]
+        return pa.table({to: np.concatenate([f[name].astype(np.int64) for f in found])
+                         for to, name in zip(("doc_id", "pos", "source_id", "source_pos"), ("doc", "pos", "source", "source_pos"))})
+
+    matches = (texts.mapInArrow(deal, "bucket int, matched boolean, body binary").groupBy("bucket")
+               .applyInArrow(resolve, "doc_id long, pos long, source_id long, source_pos long"))
+    spans = stored(compacted(matches))
     return proven(documents, spans, length)
 
 

@@ -108,6 +108,15 @@ def test_mix_meets_targets(spark):
     assert again == taken
 
 
+def test_neighbouring_edges_become_one_path(spark):
+    edges = [(7, p, 3, p + 10) for p in (0, 1, 2, 5, 6)]  # a gap ends a path
+    edges += [(7, 3, 3, 50), (7, 3, 3, 50)]  # another branch, given twice
+    edges += [(8, p, 3, p + 10) for p in (2, 3)] + [(7, 7, 4, 17)]  # another document, another source
+    made = substrings.compacted(spark.createDataFrame(edges, "doc_id long, pos long, source_id long, source_pos long"))
+    assert made.columns == ["doc_id", "start", "edges", "source_id", "source_start"]
+    assert sorted(map(tuple, made.collect())) == [(7, 0, 3, 3, 10), (7, 3, 1, 3, 50), (7, 5, 2, 3, 15), (7, 7, 1, 4, 17), (8, 2, 2, 3, 12)]
+
+
 def test_mixed_texts_keep_rows_without_or_with_repeated_ids(spark):
     rows = [(i if i % 3 else None, f"a{i} b{i} c{i}") for i in range(30)] + [(None, "x y"), (None, "x y"), (1, "other text")]
     docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
