@@ -83,16 +83,20 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every day of the member log, in day order, into the member dimension."""
+    """Merge the days of the member log that the member dimension has not seen yet, all in one step.
+
+    If the rows of a day merged earlier have changed since, the dimension is built from the whole log again.
+    """
     job = Job(spark, data_dir)
     members = job.raw.member_log
     table = VersionedTable(spark, job.path("dim/member_current"),
                            M.upsert_members(None, members.limit(0)).schema)
-    for day in days_of(members):
-        state = table.state()
-        current = table.read() if state else None
-        table.commit(M.upsert_members(current, members.where(F.col("dt") == day)),
-                     {"last_day": day})
+    stored, now = table.state().get("days", {}), day_contents(members)
+    merged = stored if all(now.get(day) == rows for day, rows in stored.items()) else {}
+    new = sorted(now.keys() - merged.keys())
+    if now != stored:
+        current = table.read() if merged else None
+        table.commit(M.upsert_members(current, members.where(F.col("dt").isin(new))), {"days": now})
     return table.read()
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import columns as C
 from campusflow.jobs import member, streams
+from campusflow.jobs.common import Job
 from campusflow.jobs.models import answer_correct_model
 from campusflow.plans.estimates import sampled_pass_rate
+from campusflow.plans.member import upsert_members
 from campusflow.sources.sinks import VersionedTable, replace_table
 
 
@@ -40,6 +42,20 @@ def test_late_payments_reach_the_history(spark, small_dir, tmp_path):
     same(member.member_payment_history(spark, folder), member.member_payment_history_rebuild(spark, folder))
 
 
+def test_member_dimension_merges_new_days_and_follows_corrections(spark, small_dir, tmp_path):
+    log = spark.read.parquet(f"{small_dir}/member_log.parquet")
+    days = sorted(r.dt for r in log.select("dt").distinct().collect())
+    folder, rows = str(tmp_path / "m"), f"{tmp_path}/m/member_log.parquet"
+    pointer = lambda: open(f"{Job(spark, folder).path('dim/member_current')}/_CURRENT").read()
+    for part in (log.where(F.col("dt") < days[-1]), log, log.where((F.col("dt") != days[0]) | (F.crc32("uid") % 2 == 0))):
+        part.write.mode("overwrite").parquet(rows)
+        got = member.member_upsert(spark, folder)
+        same(got, upsert_members(None, part))
+        before = pointer()
+        member.member_upsert(spark, folder)
+        assert pointer() == before  # nothing new, nothing written
+
+
 def test_pointer_moves_to_the_newest_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), spark.range(1).schema)
     for n in (1, 3):
