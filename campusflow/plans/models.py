@@ -21,13 +21,13 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import columns as C
@@ -128,6 +128,16 @@ def _logit(name: str):
     return F.log(c / (F.lit(1.0) - c))
 
 
+def _without_summary(model: PipelineModel) -> PipelineModel:
+    """``model`` without the training summary of its last stage.
+
+    Scoring sends that stage to the tasks, and its summary holds the session, which cannot go there once the session has tagged a job.
+    """
+    stage = model.stages[-1]._java_obj
+    stage.setSummary(SparkSession.active().sparkContext._jvm.scala.Option.empty())
+    return model
+
+
 def answer_model(answers_raw: DataFrame, cut_day: str, weight: float = 5.0):
     """Train on days before ``cut_day``; score labelled rows on or after it."""
     rows = (answers_raw.where(F.col("question_answer").isin(0, 1))
@@ -147,7 +157,7 @@ def answer_model(answers_raw: DataFrame, cut_day: str, weight: float = 5.0):
                 .withColumn("f_user", _logit("user_acc")).withColumn("f_question", _logit("question_acc")))
     assembler = VectorAssembler(inputCols=["f_user", "f_question"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=50)
-    model = Pipeline(stages=[assembler, lr]).fit(features(train, _smoothed_before, ["dt"]))
+    model = _without_summary(Pipeline(stages=[assembler, lr]).fit(features(train, _smoothed_before, ["dt"])))
     scored = (model.transform(features(test, _smoothed, []))
               .select("userid", "questionid", "lasttime", "dt", "dn",
                       vector_to_array("probability")[1].alias("p_right"), "y"))
@@ -249,7 +259,7 @@ def payer_model(members: DataFrame):
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                                      maxIter=50))
-    model = Pipeline(stages=stages).fit(known.where(F.col("reg_day") < held_out))
+    model = _without_summary(Pipeline(stages=stages).fit(known.where(F.col("reg_day") < held_out)))
     scored = (model.transform(members.where(F.col("reg_day") >= held_out))
               .select("uid", "dn", "reg_day", "regsource", "site", "ad", "memberlevel",
                       F.col("label").cast("int").alias("paid_7d"),

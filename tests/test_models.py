@@ -68,3 +68,14 @@ def test_payer_model_scores_only_later_members(spark):
     rows = scored.collect()
     assert {r.reg_day for r in rows} == {datetime.date(2024, 3, d) for d in (3, 4, 5, 6)}
     assert all((r.paid_7d is None) == (r.reg_day.day > 3) for r in rows)
+
+
+def test_answers_are_scored_in_a_session_that_tags_its_jobs(spark):
+    rows = [(u, q, "2024-03-01 10:00:00", f"2024030{d}", "webA", (u + q + d) % 2) for u in range(6) for q in range(4) for d in (1, 2, 3)]
+    raw = spark.createDataFrame(rows, "userid bigint, questionid bigint, lasttime string, dt string, dn string, question_answer bigint")
+    spark.addTag("scores")
+    try:
+        _, scored, _ = models.answer_model(raw, "20240303")
+        assert scored.where("p_right between 0 and 1").repartition(2).count() == 24
+    finally:
+        spark.removeTag("scores")
