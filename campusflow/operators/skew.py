@@ -1,5 +1,6 @@
 """Join strategies for a large fact side against a small or skewed dimension.
 
+* ``spread`` deals rows by key to as many tasks as their number calls for.
 * ``broadcast_small`` broadcasts a side only after measuring its bytes.
 * ``skew_safe_left_join`` does so too, and salts the join of a larger side.
 * ``salted_left_join`` spreads every key of the fact side over ``n`` salts
@@ -12,14 +13,25 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 128 * 1024 * 1024
+ROWS_PER_TASK = 500_000
 SALT = "_salt"
 
 
+def spread(df: DataFrame, keys: list[str], rows: int, per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df``, of about ``rows`` rows, dealt by ``keys`` to more tasks than the session's shuffles have, if these would get over ``per_task`` rows.
+
+    So the memory of a task that sorts or groups its rows does not grow with the table.
+    """
+    tasks = ceil(rows / per_task)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df
+
+
 def _measured_bytes(df: DataFrame) -> DataFrame:
     """One row: a bound on the bytes that ``df`` (flat columns) takes in memory."""
     texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]

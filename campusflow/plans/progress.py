@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions import columns as C
-from campusflow.operators.skew import skew_safe_join
+from campusflow.operators.skew import skew_safe_join, spread
 from campusflow.sources.json_lines import raw_log
 
 LEARNER = ["userid", "dn"]
@@ -20,7 +20,10 @@ def study_sessions(raw_answers: DataFrame, gap_minutes: int = 30) -> DataFrame:
     time = C.parse_timestamp("lasttime")
     # seconds since 1970 of the time read as UTC
     seconds = F.unix_timestamp(F.concat(time.cast("string"), F.lit("Z")).cast("timestamp"))
-    rows = raw_answers.distinct().select(*LEARNER, time.alias("time"), seconds.alias("s"), "question_answer", "paperviewid").where("time is not null")
+    answers = raw_answers.count()
+    rows = (spread(raw_answers, raw_answers.columns, answers).distinct()
+            .select(*LEARNER, time.alias("time"), seconds.alias("s"), "question_answer", "paperviewid").where("time is not null"))
+    rows = spread(rows, LEARNER, answers)
     order = Window.partitionBy(*LEARNER).orderBy("s")
     starts = F.when(F.col("s") - F.lag("s").over(order) > gap_minutes * 60, 1).otherwise(0)
     numbered = rows.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order.rangeBetween(Window.unboundedPreceding, 0)))
