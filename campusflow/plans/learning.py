@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions import columns as C
 from campusflow.operators.ranking import top_n
+from campusflow.operators.skew import spread
 from campusflow.sources.json_lines import typed_log
 
 
@@ -141,4 +142,4 @@ def score_by_member_level(answers_raw: DataFrame, members_raw: DataFrame) -> Dat
 
 
 def answer_dedup(answers_raw: DataFrame) -> DataFrame:
-    return answers_raw.distinct()
+    return spread(answers_raw, answers_raw.columns, answers_raw.count()).distinct()
