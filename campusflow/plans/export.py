@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions import columns as C
-from campusflow.operators.skew import skew_safe_left_join
+from campusflow.operators.skew import broadcast_small
 
 TRAITS = ["birth_year", "memberlevel"]
 PUBLISHED = ["paperviewid", "chapterid", "sitecourseid", "questionid", "useranswer", "question_answer", "spendtime", "score", "dt", "dn"]
@@ -32,7 +32,9 @@ def anonymous_answers(answers: DataFrame, raw_members: DataFrame, secret: str, k
     """
     keyed = lambda text: F.sha2(F.concat_ws("\n", F.lit(secret), text), 256)
     learner = keyed(keyed(F.concat_ws("\n", F.col("userid").cast("string"), "dn")))
-    rows = skew_safe_left_join(answers, learner_traits(answers, raw_members, k), ["userid", "dn"])
+    # many learners are joined without salt: it would copy each of them a hundred times, and no learner holds much of the answers
+    traits, = broadcast_small(learner_traits(answers, raw_members, k))
+    rows = answers.join(traits, ["userid", "dn"], "left")
     return rows.select(learner.alias("learner"), *TRAITS, *PUBLISHED)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from campusflow.jobs import quiz
 from campusflow.jobs.common import Job
+from campusflow.operators import skew
 from campusflow.operators.ranking import part_bounds
 from campusflow.plans.export import anonymous_answers, check_traits
 from campusflow.plans.standing import paper_standing, value_scores
@@ -94,3 +95,14 @@ def test_a_broken_export_leaves_the_published_one(spark, small_dir, monkeypatch)
         quiz.anonymous_answer_export(spark, small_dir)
     assert open(f"{folder}/_CURRENT").read() == pointer
     assert sum(spark.read.parquet(f"{folder}/{v}").count() for v in os.listdir(folder) if v.startswith("v=")) == log.count()
+
+
+def test_many_learners_are_not_copied_for_the_export(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_measured_bytes", lambda df: df.limit(1).select(F.lit(2 ** 40).alias("bytes")))
+    answers = spark.createDataFrame([(n, 1, 1, 1, 1, "A", 1, 9, 50, "20240301", "webA") for n in range(6)],
+                                    "userid int, paperviewid int, chapterid int, sitecourseid int, questionid int, useranswer string, question_answer int,"
+                                    " spendtime int, score int, dt string, dn string")
+    members = spark.createDataFrame([(str(n), "webA", "1990-01-01", "2") for n in range(6)], "uid string, dn string, birthday string, memberlevel string")
+    rows = anonymous_answers(answers, members, "made up for the test")
+    assert "Generate" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert Counter((r.birth_year, r.memberlevel) for r in rows.collect()) == {(1990, "2"): 6}
