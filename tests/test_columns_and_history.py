@@ -60,9 +60,9 @@ def test_json_lines_keep_only_objects(spark):
 
 
 def test_json_lines_hold_one_object_and_keep_numbers_as_written(spark):
-    # Made-up lines: two objects, objects cut off early, and numbers inside and outside of text.
+    # Made-up lines: two objects, objects cut off early, numbers inside and outside of text, and numbers as keys.
     good = ['{"adname":1.10,"adid":3}\t', '{"adname":1e5}', '{"adname":"a: 7, \\"b\\": -2"}', '{"adname":-0.50,"x":[1,2.0]}']
-    bad = ['{"adname":"a"} {"adname":"b"}', '{"adname":"a"},{"adname":"b"}', '{"adname":"a"}} {"adname":"b"}', '{"adname":01}']
+    bad = ['{"adname":"a"} {"adname":"b"}', '{"adname":"a"},{"adname":"b"}', '{"adname":"a"}} {"adname":"b"}', '{"adname":01}', '{1:2}', '{1:2.5}']
     df = spark.createDataFrame([("base_ad", x) for x in good + bad], "log string, line string")
     assert sorted(r.adname for r in typed_log(df, "base_ad").collect()) == sorted(["1.10", "1e5", 'a: 7, "b": -2', "-0.50"])
     assert line_quality(df).where("is_good").count() == len(good)

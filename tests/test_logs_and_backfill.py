@@ -9,13 +9,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from campusflow.jobs import backfill, member, quiz, sales
+from campusflow.jobs import backfill, member, quiz, sales, text_logs
 from campusflow.jobs.common import Job
 from campusflow.jobs.erasure import erase_members
 from campusflow.jobs.text_logs import CLEAN_TABLES, load_text_logs, log_column_audit
 from campusflow.plans.audits import dimension_gaps, snapshot_changes
 from campusflow.plans.progress import question_discrimination, study_sessions
 from campusflow.plans.quiz import JOIN_KEYS, DayDimensions
+from campusflow.sources.json_lines import line_quality
 from campusflow.sources.raw import LOG_KEYS
 from campusflow.sources.sinks import partition_files
 
@@ -67,6 +68,19 @@ def test_text_logs_load_from_several_files_with_bad_lines_aside(spark, linked, t
         assert spark.read.parquet(job.path("quarantine/text_logs")).count() == 6
 
 
+def test_only_text_logs_with_bad_lines_are_read_again(spark, linked, tmp_path, monkeypatch):
+    folder, checked = str(tmp_path / "in"), set()
+    write(f"{folder}/log=base_ad", "a.log", '{"adid": "3", "adname": "x", "dn": "webA"}')
+    write(f"{folder}/log=vip_level", "a.log", '{"vip_id": "3", "dn": "webA"}', "a bad line, made up for the test")
+
+    def check(lines):
+        checked.update(r.log for r in lines.select("log").distinct().collect())
+        return line_quality(lines)
+    monkeypatch.setattr(text_logs, "line_quality", check)
+    assert {tuple(r) for r in load_text_logs(Job(spark, linked), folder).collect()} == {("base_ad", 1, 0, 1), ("vip_level", 2, 1, 1)}
+    assert checked == {"vip_level"}
+
+
 def test_text_logs_give_the_same_tables_as_parquet(spark, linked, tmp_path):
     job = Job(spark, linked)
     for log in ("quiz_answer_log", "cart_log"):
