@@ -8,7 +8,7 @@ from campusflow.plans import quiz as Q
 from campusflow.sources.sinks import keep_sorts, overwrite_partitions, path_exists, read_stored, replace_changed
 
 
-def test_answers_are_sorted_before_they_multiply(spark, tmp_path):
+def test_answers_are_sorted_before_they_multiply(spark, tmp_path, monkeypatch):
     days = ["20240301", "20240302"]
     answers = spark.createDataFrame([(n, 1, 1, 1, 1, 1, 1, d, "webA") for n in range(4) for d in days],
                                     "userid int, majorid int, questionid int, paperviewid int, sitecourseid int, chapterid int, paperid int, dt string, dn string")
@@ -22,6 +22,9 @@ def test_answers_are_sorted_before_they_multiply(spark, tmp_path):
     assert plan.count("Sort [") == 1 and plan.index("Sort [") > plan.rindex("BroadcastHashJoin")
     overwrite_partitions(detail, str(tmp_path / "detail"), gather=False)
     assert spark.read.parquet(str(tmp_path / "detail")).count() == 8 * 2 ** 5
+    monkeypatch.setattr(Q, "ANSWERS_PER_TASK", 1, raising=False)
+    dealt = Q.user_paper_detail(answers.coalesce(1), Q.DayDimensions(None, **{name: side(name) for name in Q.JOIN_KEYS}))
+    assert dealt.rdd.getNumPartitions() > 4 and dealt.count() == 8 * 2 ** 5
 
 
 def test_changed_detail_rows_are_compared_without_a_copy(spark, tmp_path):
