@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from campusflow.jobs.common import Job, check_day, fingerprint, latest_day
+from campusflow.jobs.common import Job, check_day, fingerprint, latest_day, setting
 from campusflow.plans import audits as A
 from campusflow.plans import clean
 from campusflow.plans import estimates as E
@@ -29,6 +29,7 @@ from campusflow.sources.specs import QUIZ_DIMENSION_LOGS
 from campusflow.sources.sinks import VersionedTable, overwrite_partitions, partition_files, read_stored, read_text, replace_table, write_text
 
 COMPACT_TARGET_BYTES = 128 * 1024 * 1024
+OPEN_FILES = 8
 
 
 def _dims(job: Job) -> dict[str, DataFrame]:
@@ -262,6 +263,7 @@ def compact_day_files(spark: SparkSession, data_dir: str, day: str | None = None
     Small files are merged and large ones split: the rows are dealt in ranges
     of tenant and row hash, one range per file.  They are written to a staging
     folder first and then replace the day, so a stop in between loses nothing.
+    A task keeps a file open for each of its tenants, up to ``OPEN_FILES``, and need not sort the rows of a large file.
     """
     job = Job(spark, data_dir)
     day = _day(job, day)
@@ -270,10 +272,11 @@ def compact_day_files(spark: SparkSession, data_dir: str, day: str | None = None
     if not any(held == day for held, _ in partition_files(spark, path)):
         job.store_day(answers, name, day, job.raw.quiz_answer_log)
     files = max(1, -(-_partition_bytes(spark, f"{path}/dt={day}") // target_bytes))
-    replace_table(read_stored(spark, path, answers.schema).where(F.col("dt") == day), staging, ("dt", "dn"))
-    staged = read_stored(spark, staging, answers.schema)
-    ranges = staged.repartitionByRange(files, "dn", F.xxhash64(*staged.columns))
-    overwrite_partitions(ranges, path, gather=False)
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        replace_table(read_stored(spark, path, answers.schema).where(F.col("dt") == day), staging, ("dt", "dn"))
+        staged = read_stored(spark, staging, answers.schema)
+        ranges = staged.repartitionByRange(files, "dn", F.xxhash64(*staged.columns))
+        overwrite_partitions(ranges, path, gather=False)
     return read_stored(spark, path, answers.schema).where(F.col("dt") == day)
 
 

@@ -14,6 +14,7 @@ from campusflow.jobs.common import Job, days_of
 from campusflow.operators.skew import broadcast_small, skew_safe_left_join
 from campusflow.plans import member as M
 from campusflow.plans import quiz as Q
+from campusflow.sources.sinks import overwrite_partitions
 
 
 @pytest.fixture
@@ -60,6 +61,17 @@ def test_compaction_splits_and_merges_by_size(spark, logs):
     assert sorted(map(str, split.collect())) == rows
 
 
+def test_compaction_does_not_sort_large_files(spark, logs, monkeypatch):
+    writers = []
+
+    def write(*args, **options):
+        writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return overwrite_partitions(*args, **options)
+    monkeypatch.setattr(quiz, "overwrite_partitions", write)
+    quiz.compact_day_files(spark, logs)
+    assert writers and min(writers) > 0  # with none, Spark sorts by partition before it writes
+
+
 def test_bucketed_tables_hold_one_file_a_bucket(spark, logs):
     sales.ingest_shopping_carts_bucketed(spark, logs)
     for part in glob(Job(spark, logs).path("bucketed/course_shopping_cart_cluster", "dt=*", "dn=*")):
