@@ -183,6 +183,11 @@ def numbered(ids: DataFrame, key: str, name: str, parts: int = 1024) -> DataFram
             .select(key, (F.col("start") + F.col("place")).cast("int").alias(name)))
 
 
+# Each round of the fit sends a learner's factors to every block that holds a paper of theirs. Papers are few, so
+# with Spark's ten blocks most learners would be sent, and later ranked, nearly ten times.
+PAPER_BLOCKS = 4
+
+
 def recommend_papers(answers_raw: DataFrame, tenants: list[str], k: int = 5, seed: int = 11) -> DataFrame:
     """Top ``k`` untaken papers per learner from implicit-feedback ALS, one model per tenant.
 
@@ -198,7 +203,7 @@ def recommend_papers(answers_raw: DataFrame, tenants: list[str], k: int = 5, see
         papers = numbered(mine.select("paperviewid").distinct(), "paperviewid", "i").checkpoint()
         rated = mine.join(users, "userid").join(papers, "paperviewid").select("u", "i", "n").checkpoint()
         als = ALS(userCol="u", itemCol="i", ratingCol="n", implicitPrefs=True, rank=8, maxIter=10,
-                  regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop")
+                  regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop", numItemBlocks=PAPER_BLOCKS)
         model = als.fit(rated)
         sizes = rated.groupBy("u").agg(F.ceil(F.log2(F.count(F.lit(1)))).cast("int").alias("power")).checkpoint()
         for (power,) in sizes.select("power").distinct().orderBy("power").collect():

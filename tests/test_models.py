@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from campusflow.plans import models
 
@@ -56,6 +57,18 @@ def test_every_learner_gets_all_new_papers_it_can(spark):
         assert not papers & set(found[user])
 
 
+def test_learners_are_sent_to_few_blocks_of_papers(spark, monkeypatch):
+    blocks = []
+
+    def als(**options):
+        fit = ALS(**options)
+        blocks.append(fit.getNumItemBlocks())
+        return fit
+    monkeypatch.setattr(models, "ALS", als)
+    raw = spark.createDataFrame([(u, (u + j) % 12, "webA") for u in range(20) for j in range(4)], "userid bigint, paperviewid bigint, dn string")
+    assert models.recommend_papers(raw, ["webA"]).count() == 20 * 5 and blocks == [4]
+
+
 def test_payer_model_scores_only_later_members(spark):
     day = lambda n: f"202403{n:02d}"
     members = spark.createDataFrame([(u, "webA", "1", 1) for u in range(60)], "uid bigint, dn string, memberlevel string, ad_id bigint")
