@@ -42,11 +42,11 @@ def _sigmoid(x):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-def response_counts(answers_raw: DataFrame) -> DataFrame:
-    """(userid, questionid, dn) -> answers n and right answers r."""
+def response_counts(answers_raw: DataFrame, keys: tuple[str, ...] = ("userid", "questionid", "dn")) -> DataFrame:
+    """``keys`` -> answers n and right answers r."""
     rows = answers_raw.where(F.col("questionid").isNotNull() & F.col("userid").isNotNull() & F.col("dn").isNotNull()
                             & F.col("question_answer").isin(0, 1))
-    return (rows.groupBy("userid", "questionid", "dn")
+    return (rows.groupBy(*keys)
             .agg(F.count(F.lit(1)).cast("double").alias("n"),
                  F.sum(F.col("question_answer")).cast("double").alias("r")))
 
@@ -86,8 +86,8 @@ def item_response(answers_raw: DataFrame, max_sweeps: int = 200,
             for key in ("userid", "questionid"))
     fits = broadcast_small(b)[0] is not b
     for sweep in range(max_sweeps):
-        a = _newton(pairs, a, "userid", F.broadcast(b) if fits else b, "questionid", 1.0).checkpoint()
-        b = _newton(pairs, F.broadcast(b) if fits else b, "questionid", a, "userid", -1.0).checkpoint()
+        a = _newton(pairs, a.hint("shuffle_hash"), "userid", F.broadcast(b) if fits else b, "questionid", 1.0).checkpoint()
+        b = _newton(pairs, F.broadcast(b) if fits else b, "questionid", a.hint("shuffle_hash"), "userid", -1.0).checkpoint()
         tenants = (a.select("dn", "theta", "step").unionAll(b.select("dn", "theta", "step")).groupBy("dn")
                    .agg(F.avg("theta").alias("level"), F.max(F.abs("step")).alias("moved")).collect())
         moved = max((max(t.moved, abs(t.level)) for t in tenants), default=0.0)
@@ -102,8 +102,8 @@ def item_response(answers_raw: DataFrame, max_sweeps: int = 200,
 
 
 def difficulty_report(answers_raw: DataFrame, difficulties: DataFrame) -> DataFrame:
-    stats = (response_counts(answers_raw).groupBy("questionid", "dn")
-             .agg(F.sum("n").cast("bigint").alias("answers"), F.sum("r").alias("right")))
+    stats = (response_counts(answers_raw, ("questionid", "dn"))
+             .select("questionid", "dn", F.col("n").cast("bigint").alias("answers"), F.col("r").alias("right")))
     return (difficulties.join(stats, ["questionid", "dn"])
             .select("questionid", "dn", "difficulty", "answers",
                     (F.col("right") / F.col("answers")).alias("right_share")))

@@ -44,6 +44,14 @@ def test_item_response_is_the_exact_minimiser(spark):
         models.item_response(raw, max_sweeps=1)
 
 
+def test_difficulty_report_does_not_group_by_learner(spark):
+    rows = [(u, q, (u + q) % 2, "webA") for u in range(6) for q in range(3)] + [(None, 0, 1, "webA"), (0, 0, None, "webA")]
+    raw = spark.createDataFrame(rows, "userid int, questionid int, question_answer int, dn string")
+    report = models.difficulty_report(raw, spark.createDataFrame([(q, "webA", 0.5) for q in range(3)], "questionid int, dn string, difficulty double"))
+    assert "hashpartitioning(userid" not in report._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, report.collect())) == [(q, "webA", 0.5, 6, 0.5) for q in range(3)]
+
+
 def test_every_learner_gets_all_new_papers_it_can(spark):
     first = 2**33
     taken = {first + u: {(u + j) % 12 for j in range(1 + u % 10)} for u in range(30)}
