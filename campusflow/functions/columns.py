learner_study_sessions: shuffle answers once, by learner

Symptom: The job shuffled more than five times what it reads.
Evidence: On 3.2 million answers (56 MB) it wrote 233 MB to drop repeated rows by all 16 columns, then 80 MB to order answers by learner.
Fix: Answers go to their learner at once. A hash of the row stands for the columns that only tell repeats apart, and a repeat is found next to its copy in the learner's order.
Effect: at 1 GB of input CPU 624 -> 398 s, shuffle 3.08 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 1879 -> 1443 MB; at 6 GB of input CPU 2766 -> 1631 s, shuffle 19.21 -> 5.52 GB, spill 13.16 -> 0.00 GB, read 3.30 -> 3.30 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 906 -> 419 MB; with hot keys, at 1 GB of input CPU 564 -> 417 s, shuffle 3.05 -> 0.90 GB, spill 0.04 -> 0.07 GB, read 0.54 -> 0.54 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1879 -> 1510 MB.

@@ -110,6 +110,11 @@ def contents(columns: list[str]) -> list[Column]:
     return [F.count("*").alias("n"), F.sum(row.cast("decimal(38,0)")).alias("sum")]
 
 
+def row_hash(columns: list[str]) -> Column:
+    """64-bit hash of a row.  Hashes skip NULLs, so which values are NULL is hashed too."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def exact_ratio(num: Column | str, den: Column | str, scale: int = 2,
                 dtype: str = "decimal(4,2)") -> Column:
     """num / den rounded half up to ``scale`` places, computed in exact decimals."""

@@ -16,20 +16,20 @@ def study_sessions(raw_answers: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Answers of a learner split where more than ``gap_minutes`` pass between two; exact repeats count once.
 
     Times are texts without zone, and their distance is that of the clock, also where a zone would skip an hour.
+    Rows are dealt once, by learner. A hash stands for the columns that only tell repeats from other answers; as repeats follow
+    each other in order of time, it is compared only with that of the answer before.
     """
-    time = C.parse_timestamp("lasttime")
-    # seconds since 1970 of the time read as UTC
-    seconds = F.unix_timestamp(F.concat(time.cast("string"), F.lit("Z")).cast("timestamp"))
-    answers = raw_answers.count()
-    rows = (spread(raw_answers, raw_answers.columns, answers).distinct()
-            .select(*LEARNER, time.alias("time"), seconds.alias("s"), "question_answer", "paperviewid").where("time is not null"))
-    rows = spread(rows, LEARNER, answers)
-    order = Window.partitionBy(*LEARNER).orderBy("s")
-    starts = F.when(F.col("s") - F.lag("s").over(order) > gap_minutes * 60, 1).otherwise(0)
-    numbered = rows.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order.rangeBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(*LEARNER, "session")
+    rows = (raw_answers.select(*LEARNER, C.parse_timestamp("lasttime").alias("time"), (F.col("question_answer") == 1).alias("right"),
+                               "paperviewid", C.row_hash(raw_answers.columns).alias("row")).where("time is not null"))
+    order = Window.partitionBy(*LEARNER).orderBy("time", "row")
+    since = F.col("time") - F.lag("time").over(order)
+    numbered = (spread(rows, LEARNER, raw_answers.count())
+                .withColumn("starts", F.when(since > F.make_dt_interval(mins=F.lit(gap_minutes)), 1).otherwise(0))
+                .withColumn("repeats", F.col("row").eqNullSafe(F.lag("row").over(order)))
+                .withColumn("session", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    return (numbered.where("not repeats").groupBy(*LEARNER, "session")
             .agg(F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.count("*").alias("answers"),
-                 F.count(F.when(F.col("question_answer") == 1, 1)).alias("right_answers"), F.countDistinct("paperviewid").alias("papers"))
+                 F.count(F.when(F.col("right"), 1)).alias("right_answers"), F.countDistinct("paperviewid").alias("papers"))
             .drop("session"))
 
 

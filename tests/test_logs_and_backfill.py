@@ -204,6 +204,22 @@ def test_sessions_end_after_more_than_thirty_minutes(spark):
     assert got == [("10:00:00", "10:30:00", 2, 1, 2), ("11:00:01", "11:00:01", 2, 1, 2)]
 
 
+def test_sessions_deal_answers_once_and_tell_rows_apart_by_all_columns(spark):
+    at = "2024-03-10 02:10:00"  # skipped by clocks in New York
+    rows = [(1, "a", at, 1, 5, "x", None), (1, "a", at, 1, 5, None, "x"), (1, "a", at, 1, 5, "x", None), (1, "a", at + " ", 1, 5, "x", None),
+            (1, "a", "2024-03-10 03:15:00", None, 6, None, None), (None, "a", at, 0, 5, None, None), (None, "a", at, 0, 5, None, None)]
+    log = spark.createDataFrame(rows, "userid bigint, dn string, lasttime string, question_answer bigint, paperviewid bigint, useranswer string, score string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        sessions = study_sessions(log)
+        got = {(r.userid, str(r.session_start)[11:], r.answers, r.right_answers, r.papers) for r in sessions.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {(1, "02:10:00", 3, 3, 1), (1, "03:15:00", 1, 0, 1), (None, "02:10:00", 1, 0, 1)}
+    assert study_sessions(log)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_discrimination_by_hand(spark):
     answers = [(1, 1, 1), (1, 2, 1), (2, 1, 0), (2, 2, 0), (3, 1, 1), (3, 2, 0), (4, 1, 1), (5, 1, None)]
     log = spark.createDataFrame([(u, "a", q, y) for u, q, y in answers], "userid bigint, dn string, questionid bigint, question_answer bigint")
