@@ -51,7 +51,8 @@ def stream_registrations_per_day(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_cart_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job(spark, data_dir)
-    table = job.path("stream/cart_payment_match")
+    # a stream resumes only from state with the same columns: when these change, so do both names, and the logs are read again
+    table = job.path("stream/cart_payment_pairs")
     matches = S.cart_payment_matches(_stream(job, R.CART_LOG), _stream(job, R.COURSE_PAY_LOG))
-    S.write_matches(matches, table, job.path("stream/_ckpt/cart_payment_match"))
+    S.write_matches(matches, table, job.path("stream/_ckpt/cart_payment_pairs"))
     return spark.read.parquet(table)

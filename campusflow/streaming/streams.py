@@ -112,29 +112,36 @@ def registrations_final(partials: DataFrame) -> DataFrame:
 MATCH_WINDOW = "48 hours"
 
 
-def cart_payment_matches(carts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pairs of a cart row and a payment of its order made within 48 hours after it.
+def _distinct_events(log: DataFrame, time: str, *columns: Column) -> DataFrame:
+    """Order, ``columns`` and ``time`` of each row with a time, exact repeats left out.
 
-    Event times are instants in UTC, whatever the session's zone; the times returned are those written in the logs.
+    The time is an instant in UTC, whatever the session's zone.  Within an order, the hash of a row tells repeats from other rows.
     """
     instant = F.concat(C.parse_timestamp("createtime").cast("string"), F.lit("Z")).cast("timestamp")
-    c = (carts.withColumn("cart_ts", instant)
-         .where(F.col("cart_ts").isNotNull())
-         .withWatermark("cart_ts", MATCH_WINDOW)
-         .dropDuplicatesWithinWatermark(carts.columns)
-         .select("orderid", F.col("dn").alias("c_dn"), C.parse_id("courseid").alias("courseid"),
-                 "cart_ts", C.parse_timestamp("createtime").alias("cart_time")))
-    p = (payments.withColumn("pay_ts", instant)
-         .where(F.col("pay_ts").isNotNull())
-         .withWatermark("pay_ts", MATCH_WINDOW)
-         .dropDuplicatesWithinWatermark(payments.columns)
-         .select(F.col("orderid").alias("p_orderid"), F.col("dn").alias("p_dn"),
-                 C.parse_money("paymoney").alias("paymoney"), "pay_ts", C.parse_timestamp("createtime").alias("pay_time")))
-    cond = ((F.col("orderid") == F.col("p_orderid")) & (F.col("c_dn") == F.col("p_dn"))
+    return (log.select("orderid", "dn", *columns, instant.alias(time), C.row_hash(log.columns).alias("row"))
+            .where(F.col(time).isNotNull())
+            .withWatermark(time, MATCH_WINDOW)
+            .dropDuplicatesWithinWatermark(["orderid", "dn", "row"]).drop("row"))
+
+
+def _as_written(instant: str) -> Column:
+    """The time without zone that an instant in UTC was read from."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
+def cart_payment_matches(carts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Pairs of a cart row and a payment of its order made within 48 hours after it, with the times as the logs have them.
+
+    Both shuffles of a log carry only what a match shows or is found by.
+    """
+    c = _distinct_events(carts, "cart_ts", C.parse_id("courseid").alias("courseid"))
+    p = (_distinct_events(payments, "pay_ts", C.parse_money("paymoney").alias("paymoney"))
+         .withColumnsRenamed({"orderid": "p_orderid", "dn": "p_dn"}))
+    cond = ((F.col("orderid") == F.col("p_orderid")) & (F.col("dn") == F.col("p_dn"))
             & (F.col("pay_ts") >= F.col("cart_ts"))
             & (F.col("pay_ts") <= F.col("cart_ts") + F.expr(f"INTERVAL {MATCH_WINDOW}")))
     return (c.join(p, cond, "inner")
-            .select("orderid", F.col("c_dn").alias("dn"), "courseid", "cart_time", "pay_time", "paymoney"))
+            .select("orderid", "dn", "courseid", _as_written("cart_ts").alias("cart_time"), _as_written("pay_ts").alias("pay_time"), "paymoney"))
 
 
 def write_matches(matches: DataFrame, table_path: str, checkpoint: str) -> None:

@@ -14,6 +14,7 @@ from campusflow.jobs.models import answer_correct_model
 from campusflow.plans.estimates import sampled_pass_rate
 from campusflow.plans.member import upsert_members
 from campusflow.sources.sinks import VersionedTable, replace_table
+from campusflow.streaming import streams as S
 
 
 def same(a, b):
@@ -28,6 +29,38 @@ def test_streams_read_folders_of_part_files(spark, small_dir, tmp_path):
     same(got, streams.stream_registrations_per_day(spark, small_dir))
 
 
+def test_stream_matches_distinct_rows_once_and_shuffles_only_what_a_match_needs(spark, tmp_path):
+    """The rows are made up for the test; the time of the second order is skipped by clocks in New York."""
+    folder, late, at = str(tmp_path), "2024-03-11 02:30:00", "2024-03-10 02:30:00"
+    cart = ("7", "o1", "x", None, "1", late, "20240311", "a")
+    carts = [cart, cart, ("7", "o1", None, "x", "1", late, "20240311", "a"), ("7", "o1", "x", None, "1", "?", "20240311", "a"),
+             ("?", "o2", "y", "0", "1", at, "20240310", "a")]
+    pay = lambda order, paid, time, dn="a": (order, "0", paid, time, "20240312", dn)
+    first = [pay("o1", "5", "2024-03-13 02:30:00"), pay("o1", "6", "2024-03-13 02:30:01"), pay("o2", "?", at), pay("o2", "7", at, "b")]
+    again = [first[0], pay("o2", "8", "2024-03-10 03:30:00"), pay("o2", "9", "2024-03-10 02:29:59")]
+
+    def drop_in(name, rows, columns):
+        text = ", ".join(f"{c} string" for c in columns.split())
+        spark.createDataFrame(rows, text).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+    drop_in("cart_log", carts, "courseid orderid coursename discount sellmoney createtime dt dn")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for rows in (first, again):
+            drop_in("course_pay_log", rows, "orderid discount paymoney createtime dt dn")
+            got = streams.stream_cart_payment_match(spark, folder)
+        found = sorted((r.orderid, r.dn, r.courseid, str(r.cart_time), str(r.pay_time), str(r.paymoney)) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [("o1", "a", 7, late, "2024-03-13 02:30:00", "5.0000")] * 2 + [
+        ("o2", "a", None, at, at, "None"), ("o2", "a", None, at, "2024-03-10 03:30:00", "8.0000")]
+    logs = [S.read_stream(spark, folder, name, spark.read.parquet(f"{folder}/{name}.parquet")) for name in ("cart_log", "course_pay_log")]
+    plan = S.cart_payment_matches(*logs)._jdf.queryExecution().analyzed().toString()
+    kept = [line for line in plan.splitlines() if "DeduplicateWithinWatermark" in line]
+    assert len(kept) == 2 and not any("createtime" in line or "discount" in line for line in kept)
+
+
 def test_late_payments_reach_the_history(spark, small_dir, tmp_path):
     folder = str(tmp_path / "late")
     os.mkdir(folder)
