op11_embedding_groups: turn vectors and compare cells with matrix products

Symptom: Finding near-duplicate vectors took most of its CPU time in Python, and far more than the comparisons need.
Evidence: Profiled alone on 51,000 vectors, comparing the cells took 31 s: 15 s to turn each of 920,000 copies one dimension at a time, 10 s for distances in double precision, 6 s to test all dimensions of each candidate.
Fix: Vectors are turned by one matrix product of whole numbers, which is exact in any order, so tasks still agree on every value. Distances within a block come from one product in single precision, and a candidate is dropped at the first block that rules it out. Pairs are still decided by the exact cosine.
Effect: at 0.6 GB of input CPU 246 -> 220 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4773 -> 1900 s, shuffle 31.39 -> 31.39 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 166 -> 152 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 732 -> 256 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 60 -> 7 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -29,49 +29,68 @@ CELL_DIMENSIONS = 2
 MOST_IN_CELL = 4096
 STRIPE = 256
 CELLS = 1 << 20  # more than there are along a dimension
-SLACK = 1e-9  # for rounding; every pair found is checked exactly
+GRID = 1 << 26  # steps between 0 and 1 to which turned vectors' factors are rounded
+SLACK = 1e-5  # for rounding; every pair found is checked exactly
 
 
 class Subspaces:
-    """A fixed random rotation, and its blocks of dimensions with their share of the squared distance."""
+    """A fixed random rotation, and its blocks of dimensions with their share of the squared distance.
+
+    Turned vectors are held by dimension: ``turned[at]`` has one value of each vector.
+    """
 
     def __init__(self, size: int, least: float):
-        self.rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0]
+        self.rotation = np.rint(np.linalg.qr(np.random.default_rng(0).normal(size=(size, size)))[0] * GRID)
         self.edges = list(range(0, size, BLOCK_DIMENSIONS)) + [size]
         self.budget = np.diff(self.edges) / max(size, 1) * (2 - 2 * least) + SLACK
 
     def rotated(self, vectors: np.ndarray) -> np.ndarray:
-        """Unit vectors, rotated; summed in one order, so that a vector has the same values in every task."""
+        """Unit vectors, turned.
+
+        Both factors are rounded to whole numbers whose products and sums stay below 2 ** 53.  These are exact in any order, so
+        that a vector has the same values in every task.
+        """
         unit = vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
-        out = np.zeros_like(unit)
-        for i, row in enumerate(self.rotation):
-            out += unit[:, i:i + 1] * row
-        return out
+        return self.rotation.T @ np.rint(unit * GRID).T / GRID ** 2
 
     def width(self, block: int) -> float:
         return 2 * (float(np.sqrt(self.budget[block])) + SLACK)
 
+    def cut(self, block: int) -> range:
+        """The dimensions of a block that are cut into cells."""
+        return range(self.edges[block], min(self.edges[block] + CELL_DIMENSIONS, self.edges[block + 1]))
+
     def cells(self, turned: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
         """(row, cell) for each cell that a row's range from its place upwards touches: two rows in range meet in one or more."""
-        row, key = np.arange(len(turned)), np.zeros(len(turned), np.int64)
-        for at in range(self.edges[block], min(self.edges[block] + CELL_DIMENSIONS, self.edges[block + 1])):
-            low = np.floor(turned[row, at] / self.width(block)).astype(np.int64)
-            high = np.floor((turned[row, at] + self.width(block) / 2) / self.width(block)).astype(np.int64)
+        row, key = np.arange(turned.shape[1]), np.zeros(turned.shape[1], np.int64)
+        for at in self.cut(block):
+            low = np.floor(turned[at][row] / self.width(block)).astype(np.int64)
+            high = np.floor((turned[at][row] + self.width(block) / 2) / self.width(block)).astype(np.int64)
             key, both = key * CELLS + low, high > low
             row, key = np.concatenate([row, row[both]]), np.concatenate([key, key[both] + 1])
         return row, key
 
-    def corner(self, a: np.ndarray, b: np.ndarray, block: int) -> np.ndarray:
-        """The one cell in which two rows are compared: it holds the greater of each of their values."""
-        key = np.zeros(len(a), np.int64)
-        for at in range(self.edges[block], min(self.edges[block] + CELL_DIMENSIONS, self.edges[block + 1])):
-            key = key * CELLS + np.floor(np.maximum(a[:, at], b[:, at]) / self.width(block)).astype(np.int64)
-        return key
+    def near(self, turned: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """Two matrices whose product has the squared distance of each two rows in a block, to well within ``SLACK``."""
+        places = turned[self.edges[block]:self.edges[block + 1]].astype(np.float32)
+        squares = (places * places).sum(axis=0, keepdims=True)
+        ones = np.ones_like(squares)
+        return np.concatenate([-2 * places, squares, ones]).T, np.concatenate([places, ones, squares])
+
+    def own(self, turned: np.ndarray, a: np.ndarray, b: np.ndarray, block: int, cell: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of rows ``a`` and ``b`` that are compared in this cell only.
 
-    def first_block(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The first block whose budget two rows keep; the number of blocks if none."""
-        apart = np.add.reduceat((a - b) ** 2, self.edges[:-1], axis=1) <= self.budget
-        return np.where(apart.any(axis=1), apart.argmax(axis=1), len(self.budget))
+        It holds the greater of each of their values, and its block is the first whose budget they keep.
+        """
+        key = np.zeros(len(a), np.int64)
+        for at in self.cut(block):
+            key = key * CELLS + np.floor(np.maximum(turned[at][a], turned[at][b]) / self.width(block)).astype(np.int64)
+        a, b = a[key == cell], b[key == cell]
+        for tried in range(block + 1):
+            apart = sum((turned[at][a] - turned[at][b]) ** 2 for at in range(self.edges[tried], self.edges[tried + 1]))
+            keep = (apart <= self.budget[tried]) == (tried == block)
+            a, b = a[keep], b[keep]
+        return a, b
 
 
 def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -140,25 +159,21 @@ def similar_groups(vectors: DataFrame, least: float = 0.93) -> DataFrame:
         vectors = matrix(table.column("embedding"))
         turned = space.rotated(vectors)
         # in order of a value that no cell is cut by, so that the range ends where it has moved too far
-        last = space.edges[block + 1] - 1
-        order = np.argsort(turned[:, last], kind="stable")
-        ids, copies, part, vectors, turned = (x[order] for x in (ids, copies, part, vectors, turned))
+        order = np.argsort(turned[space.edges[block + 1] - 1], kind="stable")
+        ids, copies, part, vectors, turned = ids[order], copies[order], part[order], vectors[order], turned[:, order]
         norm = np.sqrt((vectors * vectors).sum(axis=1))
-        places = turned[:, space.edges[block]:last + 1]
-        squares = (places * places).sum(axis=1)
+        last, (left, right) = turned[space.edges[block + 1] - 1], space.near(turned, block)
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for start in range(0, len(ids), STRIPE):
             stop = min(start + STRIPE, len(ids))
-            reach = int(np.searchsorted(turned[:, last], turned[stop - 1, last] + np.sqrt(space.budget[block]) + SLACK, "right"))
-            apart = squares[start:stop, None] + squares[None, start:reach] - 2 * places[start:stop] @ places[start:reach].T
-            a, b = np.nonzero(apart <= space.budget[block] + SLACK)
+            reach = int(np.searchsorted(last, last[stop - 1] + np.sqrt(space.budget[block]) + SLACK, "right"))
+            a, b = np.divmod(np.flatnonzero(left[start:stop] @ right[:, start:reach] <= space.budget[block] + SLACK), reach - start)
             a, b = a + start, b + start
             keep = (a < b) & ((part[a] != part[b]) | (low == high))
             a, b = a[keep], b[keep]
             for some in range(0, len(a), 1 << 15):
-                i, j = a[some:some + (1 << 15)], b[some:some + (1 << 15)]
-                here = (space.first_block(turned[i], turned[j]) == block) & (space.corner(turned[i], turned[j], block) == cell)
-                here &= (vectors[i] * vectors[j]).sum(axis=1) / (norm[i] * norm[j]) >= least
+                i, j = space.own(turned, a[some:some + (1 << 15)], b[some:some + (1 << 15)], block, cell)
+                here = (vectors[i] * vectors[j]).sum(axis=1) / (norm[i] * norm[j]) >= least
                 i, j = i[here], j[here]
                 links += np.bincount(i, copies[j], len(ids)).astype(np.int64) + np.bincount(j, copies[i], len(ids)).astype(np.int64)
                 join_roots(root, i, j)

@@ -49,3 +49,15 @@ def test_no_rows_and_rows_without_id(spark):
     rows = spark.createDataFrame([(None, [1.0, 0.0], 1, "", ""), (2, [1.0, 0.0], 1, "", "")], SCHEMA)
     assert {tuple(r) for r in embedding_groups.similar_groups(rows).collect()} == {(None, 0, None), (2, 0, 2)}
     assert embedding_groups.similar_groups(rows.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("size", [5, 64, 1500])
+def test_turned_vectors_are_equal_in_every_batch_and_keep_their_distances(size):
+    space, vectors = embedding_groups.Subspaces(size, 0.93), np.random.default_rng(size).normal(size=(300, size))
+    vectors[1::2] = vectors[::2] + vectors[1::2] * 0.1
+    turned = space.rotated(vectors)
+    for batch in (slice(7, 8), slice(3, 300, 5), slice(200, 40, -1)):
+        assert (space.rotated(vectors[batch]) == turned[:, batch]).all()
+    found = sum(left @ right for left, right in (space.near(turned, block) for block in range(len(space.budget))))
+    unit = vectors / np.sqrt((vectors * vectors).sum(axis=1, keepdims=True))
+    assert np.abs(found - (2 - 2 * unit @ unit.T)).max() < embedding_groups.SLACK
